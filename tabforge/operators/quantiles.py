@@ -2,16 +2,18 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer, so a big column ends up in a single task. Here exact
-quantiles are found by selection instead:
-
-1. Count the non-null values of every column in one pass.
-2. While the candidate band of a target rank holds more than ``exact_limit``
-   values, bracket the rank with two approximate percentiles (a mergeable
-   sketch, bounded memory) taken just below and above it, and count the values
-   below the bracket. Each round shrinks the band by about ``1 / (6 * eps)``.
-3. Rank only the values inside the final bands: a value-count aggregation and a
-   running sum per band, each band bounded by ``exact_limit`` distinct values.
-
+quantiles are found by selection instead, in two passes:
+
+1. One aggregation counts the non-null values of every column and takes
+   approximate percentiles (a mergeable sketch, bounded memory) just below and
+   just above each wanted quantile. Those two values bracket the wanted ranks.
+2. One ranking job keeps only the values inside each bracket, plus a single
+   "below the bracket" count per bracket, and runs a value-count aggregation
+   and a running sum per bracket. A bracket holds about ``6 * eps * n``
+   values (ties collapse into one count), so no task holds a whole column.
+
+A bracket the sketch got wrong (its error bound is probabilistic in merges)
+is detected and re-ranked over the whole column, so results are always exact.
 Positions follow linear interpolation at ``1 + (n - 1) q`` over the sorted
 non-null values (the pandas and DuckDB ``quantile_cont`` definition).
 """
@@ -26,7 +28,6 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import nan_to_null
 
-DEFAULT_EXACT_LIMIT = 2_000_000
 DEFAULT_RELATIVE_ERROR = 1e-4
 
 
@@ -34,118 +35,101 @@ def _value(c: str):
     return nan_to_null(F.col(c).cast("double"))
 
 
-def _in_band(v, lo, hi):
-    cond = v.isNotNull()
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
-
-def _positions(n: int, probs: Sequence[float]):
-    out = {}
-    for q in probs:
-        pos = 1.0 + (n - 1) * q
-        out[q] = (pos, int(math.floor(pos)), int(math.ceil(pos)))
-    return out
+def _positions(n: int, q: float):
+    pos = 1.0 + (n - 1) * q
+    return pos, int(math.floor(pos)), int(math.ceil(pos))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    exact_limit: int = DEFAULT_EXACT_LIMIT,
                     relative_error: float = DEFAULT_RELATIVE_ERROR) -> dict[str, dict[float, float | None]]:
     """Exact linearly interpolated quantiles of each column, skipping nulls and NaN.
 
     Returns ``{column: {q: value}}``; a column without values gives None.
     """
-    columns = list(columns)
+    columns, probs = list(columns), list(probs)
     if not columns:
         return {}
-    counts = df.agg(*[F.count(_value(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    n_of = {c: int(counts[f"n{i}"]) for i, c in enumerate(columns)}
+    eps = relative_error
+    acc = int(round(1 / eps))
+    edges = []
+    for q in probs:
+        edges += [max(0.0, q - 3 * eps), min(1.0, q + 3 * eps)]
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.count(_value(c)).alias(f"n{i}"), F.percentile_approx(_value(c), edges, acc).alias(f"b{i}")]
+    first = df.agg(*aggs).first()
 
-    # One task per column to start with: the band is the whole column.
     tasks = []
-    for c in columns:
-        n = n_of[c]
+    for i, c in enumerate(columns):
+        n = int(first[f"n{i}"])
         if n == 0:
             continue
-        ranks = sorted({r for _, r1, r2 in _positions(n, probs).values() for r in (r1, r2)})
-        tasks.append({"col": c, "lo": None, "hi": None, "below": 0, "n": n, "ranks": ranks})
-
-    eps = relative_error
-    while any(t["n"] > exact_limit for t in tasks):
-        big = [t for t in tasks if t["n"] > exact_limit]
-        keep = [t for t in tasks if t["n"] <= exact_limit]
-        # Split each large band into one sub-task per rank and bracket it.
-        subs = [dict(t, ranks=[r]) for t in big for r in t["ranks"]]
-        aggs = []
-        for j, s in enumerate(subs):
-            v = _value(s["col"])
-            p = (s["ranks"][0] - s["below"]) / s["n"]
-            p_lo, p_hi = max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)
-            inside = F.when(_in_band(v, s["lo"], s["hi"]), v)
-            aggs.append(F.percentile_approx(inside, [p_lo, p_hi], int(round(1 / eps))).alias(f"b{j}"))
-        bounds = df.agg(*aggs).first()
-        for j, s in enumerate(subs):
-            lo, hi = bounds[f"b{j}"]
-            s["new_lo"], s["new_hi"] = lo, hi
-        stats = []
-        for j, s in enumerate(subs):
-            v = _value(s["col"])
-            old = _in_band(v, s["lo"], s["hi"])
-            stats.append(F.count_if(old & (v < F.lit(s["new_lo"]))).alias(f"l{j}"))
-            stats.append(F.count_if(_in_band(v, s["new_lo"], s["new_hi"])).alias(f"m{j}"))
-        got = df.agg(*stats).first()
-        for j, s in enumerate(subs):
-            below = s["below"] + int(got[f"l{j}"])
-            inside = int(got[f"m{j}"])
-            r = s["ranks"][0]
-            if below < r <= below + inside and inside < s["n"]:
-                keep.append({"col": s["col"], "lo": s["new_lo"], "hi": s["new_hi"],
-                             "below": below, "n": inside, "ranks": [r]})
-            else:
-                # The sketch missed its error bound or cannot narrow the band
-                # (a run of ties): rank the current band exactly.
-                keep.append({"col": s["col"], "lo": s["lo"], "hi": s["hi"], "below": s["below"],
-                             "n": min(s["n"], exact_limit), "ranks": [r]})
-        tasks = keep
-
-    values = _rank_values(df, tasks) if tasks else {}
-    out: dict[str, dict[float, float | None]] = {}
-    for c in columns:
-        n = n_of[c]
-        out[c] = {}
-        for q, (pos, r1, r2) in _positions(max(n, 1), probs).items():
-            if n == 0:
-                out[c][q] = None
-                continue
-            a, b = values[(c, r1)], values[(c, r2)]
-            out[c][q] = a if r1 == r2 else a + (b - a) * (pos - r1)
+        b = first[f"b{i}"]
+        for j, q in enumerate(probs):
+            _, r1, r2 = _positions(n, q)
+            tasks.append({"col": c, "q": q, "lo": b[2 * j], "hi": b[2 * j + 1], "ranks": sorted({r1, r2})})
+
+    found = _rank_values(df, tasks) if tasks else {}
+    retry = [t for t_id, t in enumerate(tasks) if any((t_id, r) not in found for r in t["ranks"])]
+    if retry:
+        wide = [dict(t, lo=None, hi=None) for t in retry]
+        again = _rank_values(df, wide)
+        ids = [tasks.index(t) for t in retry]
+        for k, t_id in enumerate(ids):
+            for r in tasks[t_id]["ranks"]:
+                found[(t_id, r)] = again[(k, r)]
+
+    out: dict[str, dict[float, float | None]] = {c: {q: None for q in probs} for c in columns}
+    n_of = {c: int(first[f"n{i}"]) for i, c in enumerate(columns)}
+    for t_id, t in enumerate(tasks):
+        pos, r1, r2 = _positions(n_of[t["col"]], t["q"])
+        a, b = found[(t_id, r1)], found[(t_id, r2)]
+        out[t["col"]][t["q"]] = a if r1 == r2 else a + (b - a) * (pos - r1)
     return out
 
 
-def _rank_values(df: DataFrame, tasks: list[dict]) -> dict[tuple[str, int], float]:
-    """Value of each requested rank, ranking only the values inside each band."""
+def _rank_values(df: DataFrame, tasks: list[dict]) -> dict[tuple[int, int], float]:
+    """``{(task, rank): value}`` for ranks that fall inside their bracket.
+
+    Each row contributes, per task, either its value (inside the bracket), a
+    null marker (below it) or nothing (above it). After a value-count
+    aggregation the null marker sorts first, so the running sum is the rank.
+    """
     spark = df.sparkSession
     entries = []
     for t_id, t in enumerate(tasks):
         v = _value(t["col"])
-        entries.append(F.when(_in_band(v, t["lo"], t["hi"]),
-                              F.struct(F.lit(t_id).alias("t"), v.alias("v"))))
+        lo, hi = t["lo"], t["hi"]
+        inside = v.isNotNull()
+        below = F.lit(False)
+        if lo is not None:
+            inside = inside & (v >= F.lit(lo))
+            below = v < F.lit(lo)
+        if hi is not None:
+            inside = inside & (v <= F.lit(hi))
+        entries.append(F.when(inside, F.struct(F.lit(t_id).alias("t"), v.alias("v")))
+                        .when(below, F.struct(F.lit(t_id).alias("t"), F.lit(None).cast("double").alias("v"))))
     band = (df.select(F.explode(F.array(*entries)).alias("e"))
               .where(F.col("e").isNotNull()).select("e.t", "e.v"))
     counts = band.groupBy("t", "v").count()
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (Window.partitionBy("t").orderBy(F.col("v").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = counts.withColumn("cum", F.sum("count").over(w))
-    wanted = spark.createDataFrame(
-        [(t_id, r, t["below"]) for t_id, t in enumerate(tasks) for r in t["ranks"]],
-        "t int, r long, below long")
-    picked = (cum.join(F.broadcast(wanted), "t")
-                 .where(F.col("cum") + F.col("below") >= F.col("r"))
-                 .groupBy("t", "r").agg(F.min("v").alias("v"))
-                 .collect())
-    return {(tasks[row["t"]]["col"], int(row["r"])): row["v"] for row in picked}
+    wanted = spark.createDataFrame([(t_id, r) for t_id, t in enumerate(tasks) for r in t["ranks"]],
+                                   "t int, r long")
+    # The bracket is valid for rank r when the values below it number fewer
+    # than r and some value inside it reaches r.
+    below = cum.where(F.col("v").isNull()).select("t", F.col("cum").alias("below"))
+    hits = (cum.where(F.col("v").isNotNull())
+               .join(F.broadcast(wanted), "t")
+               .where(F.col("cum") >= F.col("r"))
+               .groupBy("t", "r").agg(F.min("v").alias("v")))
+    rows = hits.join(below, "t", "left").collect()
+    out = {}
+    for row in rows:
+        if row["below"] is None or row["below"] < row["r"]:
+            out[(row["t"], int(row["r"]))] = row["v"]
+    return out
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
