@@ -1,0 +1,112 @@
+"""Exact soft-margin linear SVM for a few features.
+
+Minimises ``|w|^2 / 2 + C * sum(hinge(1 - y (w . x + b)))`` with the
+intercept unpenalised. MLlib's ``LinearSVC`` runs a quasi-Newton method on the
+non-smooth hinge and stops short of the optimum; here the hinge is replaced by
+a Huber-smoothed hinge whose smoothing width shrinks towards zero
+(continuation), and each width is solved by damped Newton steps.
+
+The rows are first collapsed to distinct (features, label) rows with counts
+and cached. Each Newton step is one distributed pass: every partition
+computes, with numpy, its partial gradient, Hessian and the objective at all
+candidate step sizes, and returns one row; the driver adds those rows (one
+per partition) and solves the ``(d + 1)``-sized system.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+WIDTHS = [10.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01, 3e-3, 1e-3, 3e-4, 1e-4, 1e-5, 1e-6, 1e-7, 1e-8, 1e-9]
+STEPS = np.array([2.0 ** -k for k in range(0, 40)])
+_SUMS_SCHEMA = "g array<double>, h array<double>, f array<double>"
+
+
+def _pass(data: DataFrame, d: int, theta: np.ndarray, step: np.ndarray, delta: float):
+    """Sum over all rows of the gradient and Hessian of the smoothed loss at
+    ``theta`` and of the loss at ``theta + t * step`` for every step size t."""
+    th, st = theta.copy(), step.copy()
+    steps = STEPS.copy()
+
+    def partial(batches):
+        # Self-contained (numpy and pandas only) so executors need not import
+        # this package.
+        import numpy as np
+        import pandas as pd
+
+        def huber(r):
+            return np.where(r <= 0, 0.0, np.where(r < delta, r * r / (2 * delta), r - delta / 2))
+
+        g = np.zeros(d + 1)
+        h = np.zeros((d + 1, d + 1))
+        f = np.zeros(len(steps) + 1)
+        for pdf in batches:
+            x = np.column_stack([pdf[f"__x{j}"].to_numpy(dtype=float) for j in range(d)] + [np.ones(len(pdf))])
+            y = pdf["__y"].to_numpy(dtype=float)
+            n = pdf["__n"].to_numpy(dtype=float)
+            r = 1.0 - y * (x @ th)
+            slope = np.where(r <= 0, 0.0, np.where(r < delta, r / delta, 1.0))
+            curv = np.where((r > 0) & (r < delta), 1.0 / delta, 0.0)
+            g += x.T @ (n * slope * -y)
+            h += (x.T * (n * curv)) @ x
+            f[0] += float(np.sum(n * huber(r)))
+            rs = 1.0 - y[:, None] * ((x @ th)[:, None] + (x @ st)[:, None] * steps[None, :])
+            f[1:] += (n[:, None] * huber(rs)).sum(axis=0)
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "f": [f.tolist()]})
+
+    rows = data.mapInPandas(partial, _SUMS_SCHEMA).collect()
+    g = np.sum([np.array(r["g"]) for r in rows], axis=0)
+    h = np.sum([np.array(r["h"]) for r in rows], axis=0).reshape(d + 1, d + 1)
+    f = np.sum([np.array(r["f"]) for r in rows], axis=0)
+    return g, h, f
+
+
+def fit_linear_svm_exact(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
+                         max_newton: int = 100, tol: float = 1e-13) -> tuple[np.ndarray, float]:
+    """``(w, b)`` of the soft-margin SVM; ``label`` is 1 for the positive class
+    and anything else (not null) for the negative class."""
+    d = len(features)
+    data = (df.where(F.col(label).isNotNull())
+              .select(*[F.col(f).cast("double").alias(f"__x{j}") for j, f in enumerate(features)],
+                      F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("__y"))
+              .groupBy(*[f"__x{j}" for j in range(d)], "__y").agg(F.count(F.lit(1)).cast("double").alias("__n"))
+              .cache())
+    theta = np.zeros(d + 1)
+    step = np.zeros(d + 1)
+    damping = 1e-9
+
+    def penalty(th):
+        return float(np.dot(th[:d], th[:d])) / 2.0
+
+    try:
+        for delta in WIDTHS:
+            g, h, f = _pass(data, d, theta, step, delta)
+            for _ in range(max_newton):
+                grad = c * g
+                grad[:d] += theta[:d]
+                hess = c * h
+                hess[np.arange(d), np.arange(d)] += 1.0
+                scale = max(1.0, np.abs(hess).max())
+                step = -np.linalg.solve(hess + np.eye(d + 1) * damping * scale, grad)
+                if np.linalg.norm(step) <= tol * max(1.0, np.linalg.norm(theta)):
+                    break
+                g2, h2, f2 = _pass(data, d, theta, step, delta)
+                now = penalty(theta) + c * f2[0]
+                better = [k for k, t in enumerate(STEPS) if penalty(theta + t * step) + c * f2[k + 1] < now]
+                if not better:
+                    damping *= 100
+                    if damping > 1e12:
+                        break
+                    g, h = g2, h2
+                    continue
+                theta = theta + STEPS[better[0]] * step
+                damping = max(damping / 10, 1e-12)
+                g, h, _ = _pass(data, d, theta, np.zeros(d + 1), delta)
+    finally:
+        data.unpersist()
+    return theta[:d], float(theta[d])
