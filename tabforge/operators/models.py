@@ -6,8 +6,7 @@ mean loss plus ``regParam / 2 * |w|^2``, so ``regParam = 1 / (C * n)`` with
 standardisation off gives the same optimum.
 
 A Gaussian-kernel SVM is approximated with random Fourier features
-(Rahimi and Recht, 2007) written as native column expressions, followed by
-a linear SVM; the kernel width follows the "scale" rule
+(Rahimi and Recht, 2007), computed per Arrow batch, followed by a linear SVM; the kernel width follows the "scale" rule
 ``gamma = 1 / (d * Var(X))`` over all training feature values.
 """
 
@@ -17,6 +16,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -53,19 +53,27 @@ def scale_gamma(df: DataFrame, features: Sequence[str]) -> float:
 def fourier_features(df: DataFrame, features: Sequence[str], gamma: float, components: int = 200,
                      seed: int = 0, out: str = "features") -> DataFrame:
     """Random Fourier features approximating exp(-gamma |x - y|^2): each
-    component is ``sqrt(2/D) cos(w . x + b)``, a native expression."""
+    component is ``sqrt(2/D) cos(w . x + b)``. One Arrow-batched pandas UDF
+    does the matrix product per batch with numpy (a plan with D * d native
+    terms would be too large to compile)."""
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), components))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
     scale = math.sqrt(2.0 / components)
-    cols = [F.col(c).cast("double") for c in features]
-    comps = []
-    for k in range(components):
-        dot = F.lit(float(b[k]))
-        for j, c in enumerate(cols):
-            dot = dot + F.lit(float(w[k, j])) * c
-        comps.append(F.lit(scale) * F.cos(dot))
-    return df.withColumn(out, array_to_vector(F.array(*comps)))
+
+    def project(xs: pd.Series) -> pd.Series:
+        # Self-contained (numpy and pandas only) so executors need not import
+        # this package.
+        import numpy as np
+        import pandas as pd
+
+        x = np.vstack(xs.to_numpy()) if len(xs) else np.zeros((0, w.shape[0]))
+        z = scale * np.cos(x @ w + b)
+        return pd.Series(list(z))
+
+    udf = F.pandas_udf(project, "array<double>")
+    packed = F.array(*[F.col(c).cast("double") for c in features])
+    return df.withColumn(out, array_to_vector(udf(packed)))
 
 
 def logistic(c: float, n: int, max_iter: int = 200, tol: float = 1e-8) -> LogisticRegression:
