@@ -15,7 +15,7 @@ earlier output instead of adding to it, which makes the sink exactly-once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.plans.cars import first_per_model
@@ -103,9 +103,9 @@ def ingested_models(spark: SparkSession, table: str) -> DataFrame:
     if not _path_exists(spark, table):
         return spark.createDataFrame([], "car_model string, year_of_manufacture int, price double, fuel string")
     rows = spark.read.parquet(table)
-    w = Window.partitionBy("car_model").orderBy("batch")
-    # Each model is written by exactly one batch; the window only guards
-    # against a folder left by an interrupted batch that was later replayed
-    # under a different id.
-    return (rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
-                .select("car_model", "year_of_manufacture", "price", "fuel"))
+    # Each model is written by exactly one batch; taking the earliest batch's
+    # row only guards against a folder left by an interrupted batch that was
+    # replayed under another id. A partial aggregate, safe for a hot model.
+    first = F.min(F.struct("batch", "year_of_manufacture", "price", "fuel")).alias("m")
+    return rows.groupBy("car_model").agg(first).select(
+        "car_model", "m.year_of_manufacture", "m.price", "m.fuel")
