@@ -28,10 +28,10 @@ _SUMS_SCHEMA = "g array<double>, h array<double>, f array<double>"
 
 
 def _pass(data: DataFrame, d: int, theta: np.ndarray, step: np.ndarray, delta: float):
-    """Sum over all rows of the gradient and Hessian of the smoothed loss at
-    ``theta`` and of the loss at ``theta + t * step`` for every step size t."""
+    """For ``theta + t * step`` with t = 0 and every step size: the summed
+    smoothed loss, its gradient and its Hessian over all rows."""
     th, st = theta.copy(), step.copy()
-    steps = STEPS.copy()
+    ts = np.concatenate([[0.0], STEPS])
 
     def partial(batches):
         # Self-contained (numpy and pandas only) so executors need not import
@@ -39,29 +39,27 @@ def _pass(data: DataFrame, d: int, theta: np.ndarray, step: np.ndarray, delta: f
         import numpy as np
         import pandas as pd
 
-        def huber(r):
-            return np.where(r <= 0, 0.0, np.where(r < delta, r * r / (2 * delta), r - delta / 2))
-
-        g = np.zeros(d + 1)
-        h = np.zeros((d + 1, d + 1))
-        f = np.zeros(len(steps) + 1)
+        k = len(ts)
+        g = np.zeros((k, d + 1))
+        h = np.zeros((k, d + 1, d + 1))
+        f = np.zeros(k)
         for pdf in batches:
             x = np.column_stack([pdf[f"__x{j}"].to_numpy(dtype=float) for j in range(d)] + [np.ones(len(pdf))])
             y = pdf["__y"].to_numpy(dtype=float)
             n = pdf["__n"].to_numpy(dtype=float)
-            r = 1.0 - y * (x @ th)
+            r = 1.0 - y[:, None] * ((x @ th)[:, None] + (x @ st)[:, None] * ts[None, :])
+            loss = np.where(r <= 0, 0.0, np.where(r < delta, r * r / (2 * delta), r - delta / 2))
             slope = np.where(r <= 0, 0.0, np.where(r < delta, r / delta, 1.0))
             curv = np.where((r > 0) & (r < delta), 1.0 / delta, 0.0)
-            g += x.T @ (n * slope * -y)
-            h += (x.T * (n * curv)) @ x
-            f[0] += float(np.sum(n * huber(r)))
-            rs = 1.0 - y[:, None] * ((x @ th)[:, None] + (x @ st)[:, None] * steps[None, :])
-            f[1:] += (n[:, None] * huber(rs)).sum(axis=0)
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "f": [f.tolist()]})
+            f += (n[:, None] * loss).sum(axis=0)
+            g += ((n * -y)[:, None] * slope).T @ x
+            h += np.einsum("ik,ij,il->kjl", n[:, None] * curv, x, x)
+        yield pd.DataFrame({"g": [g.ravel().tolist()], "h": [h.ravel().tolist()], "f": [f.tolist()]})
 
     rows = data.mapInPandas(partial, _SUMS_SCHEMA).collect()
-    g = np.sum([np.array(r["g"]) for r in rows], axis=0)
-    h = np.sum([np.array(r["h"]) for r in rows], axis=0).reshape(d + 1, d + 1)
+    k = len(ts)
+    g = np.sum([np.array(r["g"]) for r in rows], axis=0).reshape(k, d + 1)
+    h = np.sum([np.array(r["h"]) for r in rows], axis=0).reshape(k, d + 1, d + 1)
     f = np.sum([np.array(r["f"]) for r in rows], axis=0)
     return g, h, f
 
@@ -77,7 +75,6 @@ def fit_linear_svm_exact(df: DataFrame, features: Sequence[str], label: str, c:
               .groupBy(*[f"__x{j}" for j in range(d)], "__y").agg(F.count(F.lit(1)).cast("double").alias("__n"))
               .cache())
     theta = np.zeros(d + 1)
-    step = np.zeros(d + 1)
     damping = 1e-9
 
     def penalty(th):
@@ -85,7 +82,8 @@ def fit_linear_svm_exact(df: DataFrame, features: Sequence[str], label: str, c:
 
     try:
         for delta in WIDTHS:
-            g, h, f = _pass(data, d, theta, step, delta)
+            g_all, h_all, _ = _pass(data, d, theta, np.zeros(d + 1), delta)
+            g, h = g_all[0], h_all[0]
             for _ in range(max_newton):
                 grad = c * g
                 grad[:d] += theta[:d]
@@ -95,18 +93,19 @@ def fit_linear_svm_exact(df: DataFrame, features: Sequence[str], label: str, c:
                 step = -np.linalg.solve(hess + np.eye(d + 1) * damping * scale, grad)
                 if np.linalg.norm(step) <= tol * max(1.0, np.linalg.norm(theta)):
                     break
-                g2, h2, f2 = _pass(data, d, theta, step, delta)
-                now = penalty(theta) + c * f2[0]
-                better = [k for k, t in enumerate(STEPS) if penalty(theta + t * step) + c * f2[k + 1] < now]
+                g_all, h_all, f_all = _pass(data, d, theta, step, delta)
+                now = penalty(theta) + c * f_all[0]
+                better = [k for k, t in enumerate(STEPS, start=1)
+                          if penalty(theta + t * step) + c * f_all[k] < now]
                 if not better:
                     damping *= 100
                     if damping > 1e12:
                         break
-                    g, h = g2, h2
                     continue
-                theta = theta + STEPS[better[0]] * step
+                k = better[0]
+                theta = theta + STEPS[k - 1] * step
+                g, h = g_all[k], h_all[k]
                 damping = max(damping / 10, 1e-12)
-                g, h, _ = _pass(data, d, theta, np.zeros(d + 1), delta)
     finally:
         data.unpersist()
     return theta[:d], float(theta[d])

@@ -26,6 +26,8 @@ def test_census_matches_reference_sql(spark, sf001, query, sql):
 def test_typed_read_edge_values(spark):
     from tabforge.sources.typed import CENSUS_COLUMNS, census_typed
 
+    # Made-up census lines for the test: padded values, fractions, 'NaN', '?',
+    # empty text, exponent notation and a null.
     raw = [[" 39", " State-gov", " 77516.0", " Bachelors", " 13", " Never-married", " Adm-clerical",
             " Not-in-family", " White", " Male", " 2174", " 0", " 40.5", " United-States", " <=50K"],
            ["-7.9", " ?", "NaN", "", None, "Divorced  ", " ?", " x", " y", " z", "1e3", "abc", "2.", "  ", ">50K."]]
