@@ -4,6 +4,7 @@ from tabforge.functions.columns import (
     band,
     clip,
     is_missing,
+    map_columns_of_type,
     nan_to_null,
     parse_decimal,
     parse_truncated_int,
@@ -17,6 +18,7 @@ __all__ = [
     "band",
     "clip",
     "is_missing",
+    "map_columns_of_type",
     "nan_to_null",
     "parse_decimal",
     "parse_truncated_int",

@@ -95,3 +95,13 @@ def unsigned_hash_fraction(seed: int, *cols: str | Column) -> Column:
     key columns, independent of partitioning and row order."""
     h = F.xxhash64(F.lit(seed), *[_col(c) for c in cols])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
+
+
+def map_columns_of_type(df, types: tuple, fn):
+    """Apply ``fn(column)`` to every column whose type is one of ``types``, in
+    one projection built from the schema."""
+    from pyspark.sql import types as T
+
+    wanted = tuple(getattr(T, t) if isinstance(t, str) else t for t in types)
+    return df.withColumns({f.name: fn(F.col(f.name)) for f in df.schema.fields
+                           if isinstance(f.dataType, wanted)})

@@ -66,3 +66,15 @@ def full_join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     used = big.select(F.col(big_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     unmatched = side.join(used, side[small_key] == used["__k"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True).select(*big.columns, *small.columns)
+
+
+def first_n(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows by the given order columns (a top-k: each task
+    keeps only its own best ``n`` before the final merge)."""
+    return df.orderBy(*order).limit(n)
+
+
+def top_k(df: DataFrame, by: str, k: int, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` rows with the largest ``by``, ties broken by ascending
+    ``tie_breakers`` so the result is deterministic."""
+    return df.orderBy(F.col(by).desc(), *tie_breakers).limit(k)
