@@ -21,7 +21,8 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
 def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
              infer: bool = False, glob: str | None = None, recursive: bool = False) -> DataFrame:
     """CSV with a header and inferred types, or a declared schema (faster)."""
-    r = spark.read.option("header", header).option("escape", '"')
+    r = (spark.read.option("header", header).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         r = r.schema(schema)
     else:
@@ -63,8 +64,11 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header; ``mode`` is 'overwrite' or 'errorifexists'."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """CSV with a header; ``mode`` is 'overwrite' or 'errorifexists'. Leading
+    and trailing spaces of values are kept (Spark's writer trims them by
+    default)."""
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
