@@ -64,3 +64,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of the Parquet file of table ``name`` under ``base``."""
     return os.path.join(base, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (a file or folder, any Hadoop URI) exists."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder or a glob."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        found = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    except AnalysisException:
+        return False
+    return len(found) == 1 and found[0]["path"].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])

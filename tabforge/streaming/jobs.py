@@ -20,20 +20,16 @@ from pyspark.sql import functions as F
 
 from tabforge.plans.cars import first_per_model
 from tabforge.plans.words import tokens
+from tabforge.session import is_single_file, path_exists
 from tabforge.sources.car_feed import classify_lines
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return path_exists(spark, path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    return is_single_file(spark, path)
 
 
 def _stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
