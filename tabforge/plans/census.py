@@ -86,11 +86,15 @@ def census_age_30_50_summary(spark: SparkSession, base: str) -> DataFrame:
 def enrich(typed: DataFrame, stats: DataFrame, out_dir: str) -> DataFrame:
     """The census job. Writes the missing-value report (before rows are
     dropped) and the capital-gain report as Parquet under ``out_dir/reports``,
-    and the enriched rows as CSV with a header under ``out_dir/enriched``."""
+    and the enriched rows as CSV with a header under ``out_dir/enriched``.
+    The enriched rows are computed once: staged as Parquet, written as CSV
+    from the staged copy, and returned as read back from it."""
+    spark = typed.sparkSession
     write_parquet(missing_counts(typed, CENSUS_COLUMNS), f"{out_dir}/reports/missing_counts")
     complete = complete_rows(typed)
     write_parquet(capital_gain_by_marital(complete), f"{out_dir}/reports/capital_gain_by_marital")
-    result = marital_join(pair_products(complete, CENSUS_INT_COLUMNS), stats)
+    write_parquet(marital_join(pair_products(complete, CENSUS_INT_COLUMNS), stats), f"{out_dir}/staged")
+    result = spark.read.parquet(f"{out_dir}/staged")
     write_csv(result, f"{out_dir}/enriched", mode="overwrite")
     return result
 
