@@ -1,0 +1,2 @@
+"""Continuous jobs on Structured Streaming with checkpointed, exactly-once
+sinks."""
