@@ -80,3 +80,29 @@ def test_round_half_even_ties(spark):
     got = [r.r for r in df.select(round_half_even("p", 2).alias("r")).collect()]
     # 1234.565 * 100 is 123456.49999999999 in double precision, so it rounds down.
     assert got == [0.12, 1.01, 2.68, 1234.56, -0.12]
+
+
+def test_one_hot_drops_first_sorted_level(spark):
+    from tabforge.operators.features import one_hot, one_hot_levels
+
+    # Made-up categories with a space, a dot, a trailing space and a null.
+    df = spark.createDataFrame([(1, "Higher ed."), (2, "Secondary school "), (3, None), (4, "Academic")],
+                               "id int, edu string")
+    levels = one_hot_levels(df, ["edu"])
+    assert levels == {"edu": ["Academic", "Higher ed.", "Secondary school "]}
+    out = one_hot(df, ["edu"], levels)
+    assert out.columns == ["id", "edu_Higher ed.", "edu_Secondary school "]
+    got = {r["id"]: (r["edu_Higher ed."], r["edu_Secondary school "]) for r in out.collect()}
+    assert got == {1: (1, 0), 2: (0, 1), 3: (0, 0), 4: (0, 0)}
+
+
+def test_target_encode_skips_null_labels(spark):
+    from tabforge.operators.features import target_encode
+
+    # Made-up rows: 'y' and 'Y' are different categories; a null label is skipped.
+    df = spark.createDataFrame([("Y", 1), ("Y", 0), ("y", 2), ("y", None), (None, 1), ("N", None)],
+                               "flag string, target int")
+    got = sorted(((r.flag, r.target) for r in target_encode(df, ["flag"], "target").collect()
+                  if r.flag is not None), key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+    assert got == [(0.5, 0), (0.5, 1), (2.0, None), (2.0, 2)]
+    assert target_encode(df, ["flag"], "target").where("flag IS NULL").count() == 2
