@@ -74,3 +74,28 @@ def test_scraped_imputation_uses_latest_survey_page(spark, sf001):
     assert all(r.smoke_source_1 == float(r.smoke) for r in observed)
     filled = [r for r in rows if r.smoke is None and r.smoke_source_1 is not None]
     assert filled and all(0 <= r.smoke_source_1 <= 1 for r in filled)
+
+
+def test_scraped_imputation_uses_the_latest_pages_rates(spark, sf001):
+    import os
+
+    import duckdb
+
+    page = duckdb.connect().execute(
+        f"SELECT page_id FROM '{os.path.join(sf001, 'rate_pages.parquet')}' WHERE url = ? "
+        "ORDER BY fetched_at DESC, page_id DESC LIMIT 1", [heart.SURVEY_URL]).fetchall()[0][0]
+    rates = {r.band: r.rate for r in heart.rate_page_extract(spark, sf001).where(F.col("page_id") == page).collect()}
+    bands = [(lo, hi, label) for lo, hi, label in heart.SCRAPED_BANDS]
+
+    def band_of(age):
+        a = int(age)
+        for lo, hi, label in bands:
+            if a >= lo and (hi is None or a <= hi):
+                return label
+        return None
+
+    rows = heart.heart_smoke_impute_scraped(spark, sf001).where(F.col("smoke").isNull()).collect()
+    assert rows
+    for r in rows:
+        want = rates.get(band_of(r.age)) if r.age is not None else None
+        assert r.smoke_source_1 == want
