@@ -225,33 +225,40 @@ def density_grid(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 50
 
 
 def separation_auc(df: DataFrame, score_columns: Sequence[str], label: str,
-                   negative_higher: bool = True, buckets: int = 64) -> DataFrame:
+                   negative_higher: bool = True, buckets: int | None = None,
+                   values_per_bucket: int = 1_000_000) -> DataFrame:
     """Tie-aware ROC AUC of each score column against a 0/1 label.
 
     With ``negative_higher`` the AUC is the share of (label 0, label 1) pairs in
-    which the label-0 row scores higher, ties counting one half. Distinct
-    scores are range-bucketed by an approximate quantile sketch; pairs across
-    buckets are counted from a small table of bucket totals, pairs inside a
-    bucket by a running sum over that bucket only.
+    which the label-0 row scores higher, ties counting one half. Scores are
+    range-bucketed at approximate quantiles (a JVM binary search per value),
+    with about ``values_per_bucket`` rows per bucket unless ``buckets`` is
+    given. Pairs across buckets are counted from a small table of bucket
+    totals, pairs inside a bucket by a running sum over that bucket only.
     """
+    from pyspark.ml.feature import Bucketizer
+
     score_columns = list(score_columns)
     lab = F.col(label)
-    entries = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("s"))
-               for c in score_columns]
-    long = (df.where(lab.isin(0, 1))
-              .select(lab.alias("y"), F.explode(F.array(*entries)).alias("e"))
-              .select("e.column_name", "e.s", "y").where(F.col("s").isNotNull()))
+    kept = df.where(lab.isin(0, 1)).select(
+        lab.alias("__y"), *[nan_to_null(F.col(c).cast("double")).alias(f"__s{i}") for i, c in enumerate(score_columns)])
+    if buckets is None:
+        buckets = int(min(10_000, max(64, kept.count() // values_per_bucket)))
+    probs = [i / buckets for i in range(1, buckets)]
+    cols = [f"__s{i}" for i in range(len(score_columns))]
+    edges = kept.approxQuantile(cols, probs, 1.0 / (4 * buckets)) if probs else [[] for _ in cols]
+    splits = [[-float("inf")] + sorted(set(e)) + [float("inf")] for e in edges]
+    bucketed_rows = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=[f"__b{i}" for i in range(len(cols))],
+                               handleInvalid="keep").transform(kept)
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__s{i}").alias("s"), F.col(f"__b{i}").alias("b"))
+               for i, c in enumerate(score_columns)]
+    long = (bucketed_rows.select("__y", F.explode(F.array(*entries)).alias("e"))
+                         .select("e.column_name", "e.s", "e.b", F.col("__y").alias("y"))
+                         .where(F.col("s").isNotNull()))
     # "hi" rows are the class that should score higher.
     hi_class = 0 if negative_higher else 1
-    per_score = long.groupBy("column_name", "s").agg(
+    bucketed = long.groupBy("column_name", "b", "s").agg(
         F.count_if(F.col("y") == hi_class).alias("h"), F.count_if(F.col("y") != hi_class).alias("l"))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = per_score.groupBy("column_name").agg(
-        F.percentile_approx("s", probs, 10000).alias("edges"))
-    # One row per score column with at most ``buckets`` edges: bounded size.
-    bucketed = (per_score.join(F.broadcast(edges), "column_name")
-                         .withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("s"))))
-                         .drop("edges"))
     wb = Window.partitionBy("column_name", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("l_below", F.coalesce(F.sum("l").over(wb), F.lit(0)))
     per_bucket = within.groupBy("column_name", "b").agg(

@@ -57,6 +57,7 @@ def test_auc_matches_pair_count(spark):
     rows = [(rng.choice([0, 1]), float(rng.randint(0, 20))) for _ in range(400)] + [(1, None), (None, 3.0)]
     df = spark.createDataFrame(rows, "y int, s double")
     got = separation_auc(df, ["s"], "y", negative_higher=True, buckets=4).first()
+    assert got == separation_auc(df, ["s"], "y", negative_higher=True).first()
     neg = [s for y, s in rows if y == 0 and s is not None]
     pos = [s for y, s in rows if y == 1 and s is not None]
     wins = sum((n > p) + 0.5 * (n == p) for n in neg for p in pos)
