@@ -25,3 +25,23 @@ CASES = [
 def test_credit_matches_reference_sql(spark, sf001, query, sql):
     ok, msg = rows_match(query(spark, sf001), sf001, sql)
     assert ok, msg
+
+
+def test_approx_quantiles_within_rank_error(spark, sf001):
+    import os
+
+    import duckdb
+
+    got = {r.column_name: r for r in credit.credit_approx_quantiles(spark, sf001).collect()}
+    con = duckdb.connect()
+    path = os.path.join(sf001, "credit_applications.parquet")
+    for c in credit.CAPPED:
+        expr = f"abs({c})" if c in credit.DAY_COLUMNS else c
+        vals = sorted(v for (v,) in con.execute(f"SELECT {expr} FROM '{path}' WHERE {c} IS NOT NULL").fetchall())
+        n = len(vals)
+        r = got[c]
+        assert r["count"] == n and r.q1 <= r.median <= r.q3
+        for q, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo = sum(1 for x in vals if x < v) + 1
+            hi = sum(1 for x in vals if x <= v)
+            assert lo <= q * n + 0.01 * n and hi >= q * n - 0.01 * n, (c, q)
