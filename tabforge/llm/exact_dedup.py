@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.session import run_dir
@@ -69,6 +69,11 @@ def merge_runs(runs: DataFrame, partitions: int, fan_in: int = FAN_IN) -> DataFr
     return merged.select("digest", "keep_id", "group_size")
 
 
+def text_digest() -> Column:
+    """SHA-256 of the text with each run of white space (space, \\t..\\r) as one space; null counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
+
+
 def mark_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -77,9 +82,8 @@ def mark_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     of a group stays. Rows that repeat a doc_id and its text count as copies of each other
     and are all marked alike. Other columns are ignored.
     """
-    plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     staged = run_dir(spark, "text-digests")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.sha2(plain, 256)).alias("digest")) \
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(text_digest()).alias("digest")) \
         .write.parquet(staged)
     digests = spark.read.parquet(staged)
     runs = digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
@@ -90,6 +94,10 @@ def mark_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a smaller doc_id has, with all their columns."""
-    kept = mark_copies(spark, docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """One row of ``docs`` (doc_id, text) for each text, that with the smallest doc_id, with all its columns."""
+    marks = mark_copies(spark, docs)
+    copies = marks.where("not kept").select(F.col("doc_id").alias("copy_id"), "text_sha256").distinct()
+    rows = docs.join(copies, (docs["doc_id"] == F.col("copy_id")) & (text_digest() == F.col("text_sha256")), "left_anti")
+    if marks.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
+        return rows
+    return rows.withColumn("_digest", text_digest()).dropDuplicates(["doc_id", "_digest"]).drop("_digest")

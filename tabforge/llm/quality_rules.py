@@ -22,7 +22,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # Share of the text that each measure may lie above the usual before it can fail a document.
-LEAST_MARGIN = {"symbol_share": 0.02, "dup_line_share": 0.05, "repeat_share": 0.10}
+LEAST_MARGIN = {"symbol_share": 0.02, "dup_line_share": 0.40}
 SPREADS = 6.0
 MIN_GROUP = 200
 
@@ -73,8 +73,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def _shares() -> dict:
     """The rates that adaptive thresholds apply to; null where a text has no words."""
     return {"symbol_share": F.try_divide(F.col("n_symbols"), F.col("word_chars")),
-            "dup_line_share": F.try_divide(F.col("n_dup_lines"), F.col("n_lines")),
-            "repeat_share": F.try_divide(F.col("n_repeat_words"), F.col("n_words"))}
+            "dup_line_share": F.try_divide(F.col("n_dup_lines"), F.col("n_lines"))}
 
 
 def thresholds(measures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
