@@ -19,6 +19,7 @@ from tabforge.session import run_dir
 
 FAN_IN = 16
 
+_ENTRY = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
 _RUN = "digest binary, keep_id long, group_size long, part long"
 
 
@@ -29,11 +30,11 @@ def _merge(batches):
     """
     part, open_entry = TaskContext.get().partitionId(), None
     for batch in batches:
-        table = pa.Table.from_batches([batch]).select(["digest", "keep_id", "group_size"])
+        table = pa.table([batch.column(c) for c in _ENTRY.names], schema=_ENTRY)
         if open_entry is not None:
             table = pa.concat_tables([open_entry, table])
         table = table.group_by("digest", use_threads=False).aggregate([("keep_id", "min"), ("group_size", "sum")])
-        table = table.rename_columns(["digest", "keep_id", "group_size"])
+        table = table.rename_columns(_ENTRY.names).cast(_ENTRY)
         yield from _entries(table.slice(0, len(table) - 1), part)
         open_entry = table.slice(len(table) - 1)
     if open_entry is not None:
