@@ -5,9 +5,10 @@ so each set is indexed under a prefix only. The order puts frequent tokens last.
 tokens are indexed alone. A prefix that runs into frequent tokens is extended by one, and
 then two similar sets share two of those, so pairs of frequent tokens are indexed instead.
 
-Every candidate is verified on the whole sets. Only the groups are asked for, so documents
-of one group need not be compared with each other: first each bucket is compared with a
-few leaders, then what is still apart in a bucket is compared in full.
+Only the groups are asked for, so documents of one group need not be compared with each
+other. The documents under a key are first compared with a few neighbours, and then, as far
+as they are still in different groups, with all others. A parity sketch of each set gives
+a lower bound on how much two sets differ; pairs within the bound are verified on the sets.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ from tabforge.session import run_dir
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 
-# Tokens above this document frequency come last in the order, at most so many of them.
-FREQUENT = 50
-MOST_FREQUENT = 1_000_000
+# Tokens from this document frequency on come last in the order, at most so many of them.
+FREQUENT = 4
+MOST_FREQUENT = 2_000_000
 COUNTED_TOGETHER = 1 << 22
 # Sets up to this size index pairs of frequent tokens, larger ones each frequent token alone.
 PAIRED_SIZE = 120
-LEADER_ROUNDS = 3
+# How many of the documents after it in a bucket each document is compared with; at last with all.
+REACHES = (2, 32, None)
+BUCKET_ROWS = 16_384
+# Up to so many nodes are broadcast to pick their sets.
+BROADCAST_NODES = 1_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -118,27 +123,39 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """One bit for each class of tokens: whether the set has an odd number of them.
+
+    There is about one class for each token, and a power of two of them, so that the sketches
+    of sets of similar size can be folded to the same classes.
+    """
+    bits = 1 << max(8, len(tokens).bit_length())
+    odd = np.bincount((tokens >> np.uint64(24)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def index_documents(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n, node (a hash of its set), and once per node and task its packed set and keys."""
+    """Per document: doc_id, n, node (a hash of its set), and once per node and task its packed set, sketch and keys."""
     def indexed(batches):
         seen: set[int] = set()
         for batch in blocks(batches):
             rows = []
             for tokens in shingle_sets(batch, size):
                 if not len(tokens):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 node = int(mix(np.bitwise_xor.reduce(mix(tokens))[None] + np.sum(tokens))[0].view(np.int64))
                 if node in seen:
-                    rows.append((len(tokens), node, None, None))
+                    rows.append((len(tokens), node, None, None, None))
                 else:
                     seen.add(node)
-                    rows.append((len(tokens), node, _pack(tokens), signatures(tokens, frequent.value, percent).view(np.int64)))
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+                    keys = signatures(tokens, frequent.value, percent).view(np.int64)
+                    rows.append((len(tokens), node, _pack(tokens), parity_sketch(tokens), keys))
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows), types)],
-                                             names=["doc_id", "n", "node", "tokens", "keys"])
+                                             names=["doc_id", "n", "node", "tokens", "sketch", "keys"])
 
-    return docs.mapInArrow(indexed, "doc_id long, n long, node long, tokens binary, keys array<long>")
+    return docs.mapInArrow(indexed, "doc_id long, n long, node long, tokens binary, sketch binary, keys array<long>")
 
 
 def _shared(batches):
@@ -159,6 +176,95 @@ def _shared(batches):
         yield pa.RecordBatch.from_arrays([pa.array([c]) for c in last], names=["key", "node", "n"])
 
 
+class _Rows:
+    """Rows of whole buckets, sorted by bucket, that find the pairs that may be similar."""
+
+    def __init__(self, batches: list[pa.RecordBatch], percent: int):
+        table = pa.Table.from_batches(batches)
+        self.bucket, self.node, self.n, self.component = (
+            table.column(c).to_numpy() for c in ("bucket", "node", "n", "component"))
+        self._sketch, self._percent = table.column("sketch"), percent
+
+    def _fits(self, i, j) -> np.ndarray:
+        """Pairs of different components whose sizes allow them to be similar."""
+        a, b = self.n[i], self.n[j]
+        return (self.component[i] != self.component[j]) & (100 * np.minimum(a, b) >= self._percent * np.maximum(a, b))
+
+    def close(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows of one bucket with at most ``reach`` steps between them."""
+        found = []
+        for step in range(1, min(reach, len(self.node) - 1) + 1):
+            i = np.flatnonzero(self.bucket[step:] == self.bucket[:-step])
+            if not len(i):
+                break
+            found.append(i[self._fits(i, i + step)] + np.array([[0], [step]]))
+        i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return i, j
+
+    def all_apart(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of rows of one bucket that are in different components.
+
+        Most rows of a large bucket are in one component; only the others look for partners.
+        """
+        cuts = np.flatnonzero(np.concatenate([[True], self.bucket[1:] != self.bucket[:-1], [True]]))
+        sizes = np.diff(cuts)
+        small = int(min(64, sizes.max()))
+        i, j = self.close(small)
+        found = [np.stack([i, j])]
+        for first, last in zip(cuts[:-1][sizes > small + 1], cuts[1:][sizes > small + 1]):
+            rows = np.arange(first, last)
+            names, counts = np.unique(self.component[rows], return_counts=True)
+            for i in rows[self.component[rows] != names[np.argmax(counts)]]:
+                j = rows[self._fits(i, rows)]
+                found.append(np.stack([np.full(len(j), i), j]))
+        i, j = np.concatenate(found, axis=1)
+        return i, j
+
+    def may_be_similar(self, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+        """The pairs whose sketches differ no more than those of similar sets can."""
+        pairs = np.stack([np.minimum(self.node[i], self.node[j]), np.maximum(self.node[i], self.node[j])])
+        _, first = np.unique(mix(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64), return_index=True)
+        pairs, i, j = pairs[:, first], i[first], j[first]
+        used = np.unique(np.concatenate([i, j]))
+        sketch = dict(zip(used.tolist(), self._sketch.take(pa.array(used)).to_pylist()))
+        most = (self.n[i] + self.n[j]) * (100 - self._percent) // (100 + self._percent)
+        keep = [_difference(sketch[a], sketch[b]) <= m for a, b, m in zip(i.tolist(), j.tolist(), most.tolist())]
+        return pa.RecordBatch.from_arrays([pa.array(p[np.array(keep, bool)]) for p in pairs], names=["a", "b"])
+
+
+def _difference(a: bytes, b: bytes) -> int:
+    """A lower bound on the tokens that only one of two sets has, from their parity sketches."""
+    x, y = (int.from_bytes(s, "little") for s in (a, b))
+    width = 8 * min(len(a), len(b))
+    while x >> width or y >> width:
+        x, y = (x & ((1 << width) - 1)) ^ (x >> width), (y & ((1 << width) - 1)) ^ (y >> width)
+    return (x ^ y).bit_count()
+
+
+def _candidates(percent: int, reach: int | None):
+    """Turns rows sorted by bucket into pairs that may be similar. Holds a batch and the bucket it ends in."""
+    def found(batches):
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            bucket = batch.column("bucket").to_numpy()
+            if held and bucket[-1] == held[-1].column("bucket")[-1].as_py():
+                held.append(batch)
+                continue
+            cut = int(np.searchsorted(bucket, bucket[-1]))
+            yield pairs([*held, batch.slice(0, cut)])
+            held = [batch.slice(cut)]
+        if held:
+            yield pairs(held)
+
+    def pairs(batches):
+        rows = _Rows(batches, percent)
+        if not len(rows.node):
+            return pa.RecordBatch.from_pydict({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        return rows.may_be_similar(*(rows.close(reach) if reach else rows.all_apart()))
+
+    return found
+
+
 def _similar(percent: int):
     """Keeps the pairs whose whole sets are similar."""
     def verified(batches):
@@ -176,21 +282,20 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
     """Connected components of ``links`` (a, b): node and component (its smallest node)."""
     both = links.select("a", "b").union(links.select("b", "a"))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
+    labels.write.parquet(f"{folder}/0")
     step = 0
     while True:
-        labels.write.parquet(f"{folder}/{step}")
-        labels = spark.read.parquet(f"{folder}/{step}")
+        labels = spark.read.parquet(f"{folder}/{step}").select("node", "component")
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
         nearer = labels.join(near, labels["node"] == near["a"]).select("node", "component", F.least("component", "near").alias("next"))
         # Follow the new label one step further, which halves the way to the smallest node.
         ahead = labels.select(F.col("node").alias("next"), F.col("component").alias("ahead"))
-        moved = nearer.join(ahead, "next").select("node", F.col("component").alias("old"), F.least("next", "ahead").alias("component"))
         step += 1
-        moved.write.parquet(f"{folder}/{step}")
+        nearer.join(ahead, "next").select("node", F.col("component").alias("old"), F.least("next", "ahead").alias("component")) \
+            .write.parquet(f"{folder}/{step}")
         moved = spark.read.parquet(f"{folder}/{step}")
         if moved.where("old <> component").isEmpty():
             return moved.select("node", "component")
-        labels, step = moved.select("node", "component"), step + 1
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -211,12 +316,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
     index.where("keys is not null").select(F.explode("keys").alias("key"), "node", "n") \
         .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long, n long") \
         .write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    index.where("tokens is not null").select("node", "tokens").join(shared.select("node").distinct(), "node", "left_semi") \
-        .dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    sketches = index.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
+    spark.read.parquet(f"{folder}/shared").join(sketches, "node").write.parquet(f"{folder}/sketched")
+    shared = spark.read.parquet(f"{folder}/sketched")
 
-    groups = _link(spark, shared, sets, percent, folder)
+    groups = _link(spark, shared, index.where("tokens is not null").select("node", "tokens"), percent, folder)
     named = index.select("doc_id", "n", "node").join(groups, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     first = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
@@ -225,31 +329,32 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
 
 
 def _link(spark: SparkSession, shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Components of the nodes in ``shared`` (key, node, n) under verified links."""
-    sizes_fit = F.expr(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-    a_sets = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
-    b_sets = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
+    """Components of the nodes in ``shared`` (key, node, n, sketch) under verified links."""
     groups, links = None, None
-    for turn in range(LEADER_ROUNDS + 1):
+    for turn, reach in enumerate(REACHES):
         members = shared.withColumn("component", F.col("node")) if groups is None else \
             shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Keys whose nodes are all in one group have nothing left to find.
+        # Keys whose nodes are all in one group have nothing left to find. A large bucket is cut
+        # into blocks, and every two of its blocks meet in a bucket of their own.
         apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "component")).alias("leader")) \
-            .where("low <> high")
-        if turn < LEADER_ROUNDS:
-            pairs = members.join(apart, "key").where("component <> leader.component") \
-                .select(F.col("leader.node").alias("a"), F.col("leader.n").alias("a_n"), F.col("node").alias("b"), F.col("n").alias("b_n"))
-        else:
-            left = members.join(apart.select("key"), "key", "left_semi")
-            right = left.select("key", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
-            pairs = left.join(right, "key").where("component < b_component") \
-                .select(F.col("node").alias("a"), F.col("n").alias("a_n"), "b", "b_n")
-        pairs = pairs.where(sizes_fit).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs.join(a_sets, "a").join(b_sets, "b").mapInArrow(_similar(percent), "a long, b long") \
-            .write.parquet(f"{folder}/links-{turn}")
+                                           F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")).where("low <> high")
+        block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.expr("sequence(0, blocks - 1)"))
+        rows = members.join(apart.select("key", "blocks"), "key").withColumn("block", block).withColumn("other", other) \
+            .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
+                    "node", "n", "component", "sketch")
+        rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("node", F.lit(turn))) \
+            .mapInArrow(_candidates(percent, reach), "a long, b long").distinct().write.parquet(f"{folder}/pairs-{turn}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
+
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        nodes = F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
+        sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/sets-{turn}")
+        needed = spark.read.parquet(f"{folder}/sets-{turn}")
+        pairs.join(needed.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a") \
+            .join(needed.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b") \
+            .mapInArrow(_similar(percent), "a long, b long").write.parquet(f"{folder}/links-{turn}")
         found = spark.read.parquet(f"{folder}/links-{turn}")
         links = found if links is None else links.union(found)
-        if not found.isEmpty() or groups is None:
+        if groups is None or not found.isEmpty():
             groups = components(spark, links, f"{folder}/groups-{turn}")
     return groups
