@@ -158,22 +158,26 @@ def index_documents(docs: DataFrame, frequent, size: int, percent: int) -> DataF
     return docs.mapInArrow(indexed, "doc_id long, n long, node long, tokens binary, sketch binary, keys array<long>")
 
 
-def _shared(batches):
-    """Of rows sorted by key and node, those whose key another node has too. Holds one batch."""
-    last, open_run = None, False
-    for batch in batches:
-        key, node, n = (batch.column(c).to_numpy() for c in ("key", "node", "n"))
-        if last is not None:
-            key, node, n = (np.concatenate([[a], b]) for a, b in zip(last, (key, node, n)))
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
-        key, node, n = key[new], node[new], n[new]
-        same = key[1:] == key[:-1]
-        keep = np.concatenate([[open_run], same]) | np.concatenate([same, [False]])
-        last, open_run = (key[-1], node[-1], n[-1]), bool(same[-1]) if len(same) else open_run
-        keep[-1] = False
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (key, node, n)], names=["key", "node", "n"])
-    if open_run:
-        yield pa.RecordBatch.from_arrays([pa.array([c]) for c in last], names=["key", "node", "n"])
+def _shared(percent: int):
+    """Of rows sorted by key and size, those whose key has another node of similar size. Holds one batch."""
+    def shared(batches):
+        last, open_run = None, False
+        for batch in batches:
+            key, n, node = (batch.column(c).to_numpy() for c in ("key", "n", "node"))
+            if last is not None:
+                key, n, node = (np.concatenate([[a], b]) for a, b in zip(last, (key, n, node)))
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
+            key, n, node = key[new], n[new], node[new]
+            # The next larger or smaller set is the closest in size.
+            same = (key[1:] == key[:-1]) & (100 * n[:-1] >= percent * n[1:])
+            keep = np.concatenate([[open_run], same]) | np.concatenate([same, [False]])
+            last, open_run = (key[-1], n[-1], node[-1]), bool(keep[-1])
+            keep[-1] = False
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (key, n, node)], names=["key", "n", "node"])
+        if open_run:
+            yield pa.RecordBatch.from_arrays([pa.array([c]) for c in last], names=["key", "n", "node"])
+
+    return shared
 
 
 class _Rows:
@@ -314,10 +318,15 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
     index = spark.read.parquet(f"{folder}/index")
 
     index.where("keys is not null").select(F.explode("keys").alias("key"), "node", "n") \
-        .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long, n long") \
+        .repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_shared(percent), "key long, n long, node long") \
         .write.parquet(f"{folder}/shared")
     sketches = index.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
-    spark.read.parquet(f"{folder}/shared").join(sketches, "node").write.parquet(f"{folder}/sketched")
+    # Near copies share many keys; of keys with the same nodes one is enough.
+    shared = spark.read.parquet(f"{folder}/shared")
+    alike = [F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", F.lit(1)))]
+    keys = shared.groupBy("key").agg(*(c.alias(f"alike_{i}") for i, c in enumerate(alike))) \
+        .groupBy("alike_0", "alike_1", "alike_2").agg(F.min("key").alias("key"))
+    shared.join(keys, "key", "left_semi").join(sketches, "node").write.parquet(f"{folder}/sketched")
     shared = spark.read.parquet(f"{folder}/sketched")
 
     groups = _link(spark, shared, index.where("tokens is not null").select("node", "tokens"), percent, folder)
