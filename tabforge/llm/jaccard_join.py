@@ -28,8 +28,8 @@ SIMILAR_PERCENT = 85
 
 # Tokens from this document frequency on come last in the order, at most so many of them.
 FREQUENT = 4
-MOST_FREQUENT = 2_000_000
-COUNTED_TOGETHER = 1 << 22
+MOST_FREQUENT = 1_000_000
+COUNTED_TOGETHER = 1 << 21
 # Sets up to this size index pairs of frequent tokens, larger ones each frequent token alone.
 PAIRED_SIZE = 120
 # How many of the documents after it in a bucket each document is compared with; at last with all.
