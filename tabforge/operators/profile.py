@@ -247,7 +247,8 @@ def separation_auc(df: DataFrame, score_columns: Sequence[str], label: str,
     probs = [i / buckets for i in range(1, buckets)]
     cols = [f"__s{i}" for i in range(len(score_columns))]
     edges = kept.approxQuantile(cols, probs, 1.0 / (4 * buckets)) if probs else [[] for _ in cols]
-    splits = [[-float("inf")] + sorted(set(e)) + [float("inf")] for e in edges]
+    # A column without values has no edges; one bucket boundary is needed all the same.
+    splits = [[-float("inf")] + (sorted(set(e)) or [0.0]) + [float("inf")] for e in edges]
     bucketed_rows = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=[f"__b{i}" for i in range(len(cols))],
                                handleInvalid="keep").transform(kept)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__s{i}").alias("s"), F.col(f"__b{i}").alias("b"))
@@ -263,18 +264,18 @@ def separation_auc(df: DataFrame, score_columns: Sequence[str], label: str,
     within = bucketed.withColumn("l_below", F.coalesce(F.sum("l").over(wb), F.lit(0)))
     per_bucket = within.groupBy("column_name", "b").agg(
         F.sum("h").alias("h"), F.sum("l").alias("l"),
-        F.sum(F.col("h") * (F.col("l_below") + F.col("l") * 0.5)).alias("inside"))
+        F.sum(F.col("h").cast("double") * (F.col("l_below") + F.col("l") * 0.5)).alias("inside"))
     wc = Window.partitionBy("column_name").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     totals = (per_bucket.withColumn("l_before", F.coalesce(F.sum("l").over(wc), F.lit(0)))
                         .groupBy("column_name")
                         .agg(F.sum("h").alias("h"), F.sum("l").alias("l"),
-                             F.sum(F.col("inside") + F.col("h") * F.col("l_before")).alias("wins")))
+                             F.sum(F.col("inside") + F.col("h").cast("double") * F.col("l_before")).alias("wins")))
     pos_col, neg_col = ("l", "h") if negative_higher else ("h", "l")
     out = totals.select(
         "column_name",
         F.col(pos_col).cast("long").alias("positives"),
         F.col(neg_col).cast("long").alias("negatives"),
-        F.when((F.col("h") > 0) & (F.col("l") > 0), F.col("wins") / (F.col("h") * F.col("l")))
+        F.when((F.col("h") > 0) & (F.col("l") > 0), F.col("wins") / (F.col("h").cast("double") * F.col("l")))
          .cast("double").alias("auc"))
     present = df.sparkSession.createDataFrame([(c,) for c in score_columns], "column_name string")
     return (present.join(out, "column_name", "left")

@@ -45,8 +45,15 @@ def rank_within(df: DataFrame, strata: Sequence[str], keys: Sequence[str], seed:
     offsets = (counts.withColumn("__off", F.coalesce(F.sum("__c").over(wo), F.lit(0)))
                      .withColumn("__n", F.sum("__c").over(wn)).drop("__c"))
     wr = Window.partitionBy(*strata, "__b").orderBy("__h", *keys)
-    ranked = (tagged.join(F.broadcast(offsets), [*strata, "__b"], "inner") if bits <= 16
-              else tagged.join(offsets, [*strata, "__b"], "inner"))
+    # A null label is a class of its own, so the join must match nulls.
+    same = [f"__k{i}" for i in range(len(strata))]
+    for own, other in zip(strata, same):
+        offsets = offsets.withColumnRenamed(own, other)
+    offsets = offsets.withColumnRenamed("__b", "__kb")
+    on = tagged["__b"] == offsets["__kb"]
+    for own, other in zip(strata, same):
+        on = on & tagged[own].eqNullSafe(offsets[other])
+    ranked = tagged.join(offsets, on).drop(*same, "__kb")
     return (ranked.withColumn("__rank", F.col("__off") + F.row_number().over(wr))
                   .drop("__h", "__b", "__off"))
 

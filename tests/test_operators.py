@@ -107,3 +107,19 @@ def test_target_encode_skips_null_labels(spark):
                   if r.flag is not None), key=lambda t: (t[0], -1 if t[1] is None else t[1]))
     assert got == [(0.5, 0), (0.5, 1), (2.0, None), (2.0, 2)]
     assert target_encode(df, ["flag"], "target").where("flag IS NULL").count() == 2
+
+
+def test_null_labels_keep_their_rows(spark):
+    from tabforge.operators.split import stratified_folds, stratified_split
+
+    rows = spark.createDataFrame([(i, None if i % 5 == 0 else i % 2) for i in range(50)], "id long, label int")
+    assert stratified_split(rows, "label", ["id"]).count() == 50
+    assert stratified_folds(rows, "label", ["id"]).where("label is null").groupBy("fold").count().count() == 5
+
+
+def test_auc_of_a_score_without_values_is_null(spark):
+    from tabforge.operators.profile import separation_auc
+
+    rows = spark.createDataFrame([(0, 0.9, None), (1, 0.1, None), (1, 0.95, None)], "y int, a double, b double")
+    got = {r["column_name"]: r["auc"] for r in separation_auc(rows, ["a", "b"], "y").collect()}
+    assert got == {"a": 0.5, "b": None}
