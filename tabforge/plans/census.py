@@ -58,6 +58,13 @@ def census_capital_gain_by_marital(spark: SparkSession, base: str) -> DataFrame:
     return capital_gain_by_marital(complete_rows(typed_rows(spark, base)))
 
 
+def census_income_share_by_education(spark: SparkSession, base: str) -> DataFrame:
+    """Share of incomes above 50K per education level over complete rows."""
+    high = F.col("income").isin(">50K", ">50K.").cast("double")
+    return complete_rows(typed_rows(spark, base)).groupBy("education").agg(
+        F.count(F.lit(1)).alias("total"), F.avg(high).alias("income_share"))
+
+
 def census_divorced_rows(spark: SparkSession, base: str) -> DataFrame:
     return complete_rows(typed_rows(spark, base)).where(F.col("marital_status") == "Divorced")
 
@@ -133,6 +140,9 @@ MISSING_COUNTS_SQL = " UNION ALL ".join(
 PAIR_PRODUCTS_SQL = f"SELECT *, {_sql_products()} FROM ({TYPED_ROWS_SQL})"
 CAPITAL_GAIN_BY_MARITAL_SQL = (f"SELECT marital_status, avg(capital_gain) AS average_capital_gain "
                                f"FROM ({COMPLETE_ROWS_SQL}) GROUP BY marital_status")
+INCOME_SHARE_BY_EDUCATION_SQL = (
+    f"SELECT education, CAST(count(*) AS BIGINT) AS total, avg(CAST(income IN ('>50K', '>50K.') AS DOUBLE)) AS income_share "
+    f"FROM ({COMPLETE_ROWS_SQL}) GROUP BY education")
 DIVORCED_ROWS_SQL = f"SELECT * FROM ({COMPLETE_ROWS_SQL}) WHERE marital_status = 'Divorced'"
 MARITAL_JOIN_SQL = (f"SELECT c.*, s.marital_status_statistics, s.male, s.female FROM ({TYPED_ROWS_SQL}) c "
                     f"FULL OUTER JOIN marital_status_stats s ON c.marital_status = s.marital_status_statistics")

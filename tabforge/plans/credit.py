@@ -124,6 +124,16 @@ def credit_category_profile(spark: SparkSession, base: str) -> DataFrame:
     return category_profile(fill_values(df, fit_modes(df, MODE_FILL)), CATEGORICAL)
 
 
+def credit_category_target_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Row count and mean label of every category of the encoded columns, house type filled with its mode."""
+    df = raw(spark, base)
+    df = fill_values(df, fit_modes(df, ["HOUSETYPE_MODE"]))
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in [*ENCODED, *NOMINAL]]
+    return (df.select(LABEL, F.explode(F.array(*pairs)).alias("p")).where("p.category is not null")
+              .groupBy("p.column_name", "p.category")
+              .agg(F.count(F.lit(1)).alias("total"), F.avg(LABEL).alias("mean_target")))
+
+
 def credit_outlier_rows(spark: SparkSession, base: str) -> DataFrame:
     df = imputed(raw(spark, base))
     return outlier_rows(df, ID, fit_fences(df, CAPPED))
@@ -268,6 +278,12 @@ CATEGORY_PROFILE_SQL = (
         f"FROM f WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORICAL) + ") "
     "SELECT column_name, value, count, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) = 1 "
     "AS is_mode FROM v")
+CATEGORY_TARGET_RATES_SQL = (
+    f"WITH {_CTE_ABS}, {_CTE_FILL}, "
+    "f AS (SELECT * REPLACE (coalesce(HOUSETYPE_MODE, (SELECT f_HOUSETYPE_MODE FROM s1)) AS HOUSETYPE_MODE) "
+    "FROM credit_applications) " + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS category, CAST(count(*) AS BIGINT) AS total, avg(TARGET) AS mean_target "
+        f"FROM f WHERE {c} IS NOT NULL GROUP BY {c}" for c in [*ENCODED, *NOMINAL]))
 OUTLIER_ROWS_SQL = (f"WITH {_CTE_ABS}, {_CTE_FILL}, {_CTE_IMPUTED}, {_cte_fences('s2', 'i')} " + " UNION ALL ".join(
     f"SELECT SK_ID_CURR, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value, lo_{c} AS lower, hi_{c} AS upper "
     f"FROM i, s2 WHERE {c} < lo_{c} OR {c} > hi_{c}" for c in CAPPED))

@@ -10,6 +10,7 @@ CASES = [
     (credit.credit_category_profile, credit.CATEGORY_PROFILE_SQL),
     (credit.credit_median_impute, credit.MEDIAN_IMPUTE_SQL),
     (credit.credit_outlier_cap, credit.OUTLIER_CAP_SQL),
+    (credit.credit_category_target_rates, credit.CATEGORY_TARGET_RATES_SQL),
     (credit.credit_outlier_rows, credit.OUTLIER_ROWS_SQL),
     (credit.credit_numeric_profile, credit.NUMERIC_PROFILE_SQL),
     (credit.credit_box_stats, credit.BOX_STATS_SQL),
