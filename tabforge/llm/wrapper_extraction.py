@@ -19,7 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.session import run_dir
+
 MIN_PAGES = 10
+LARGE_HOSTS = 1000  # a host with at least one page in so many is large, so there are no more large hosts than that
 HOSTS_HELD = 5000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
@@ -220,6 +223,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined by line feeds. A null or empty page has an empty text; pages without
     a url count as one host; repeated rows each give a row; other columns are ignored.
+
+    The templates of large hosts are broadcast, so the pages of such a host stay where they
+    are; only the pages of the other hosts are dealt out by host to meet their template.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
@@ -238,7 +244,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    templates = induce_wrappers(pages.select("host", "html")).mapInArrow(slots, "wrapper_host string, template array<string>")
-    return pages.join(templates, pages["host"] == templates["wrapper_host"], "left") \
+    staged = run_dir(pages.sparkSession, "page-templates")
+    induce_wrappers(pages.select("host", "html")).mapInArrow(slots, "wrapper_host string, template array<string>").write.parquet(staged)
+    templates = pages.sparkSession.read.parquet(staged)
+    large = [r["host"] for r in pages.groupBy("host").count().where(F.col("count") * LARGE_HOSTS >= pages.count()).collect()]
+
+    def with_template(some: DataFrame, known: DataFrame) -> DataFrame:
+        return some.join(known, some["host"] == known["wrapper_host"], "left")
+
+    return with_template(pages.where(F.col("host").isin(large)), F.broadcast(templates.where(F.col("wrapper_host").isin(large)))) \
+        .unionAll(with_template(pages.where(~F.col("host").isin(large)), templates.where(~F.col("wrapper_host").isin(large)))) \
         .select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "template") \
         .mapInArrow(extracted, "page_id long, url string, text string, n_chars long")
