@@ -56,12 +56,12 @@ def full_join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     low-cardinality, skewed key. When ``small`` is within ``max_rows`` it is
     broadcast into a left join of ``big`` instead, and the dimension rows that no
     big row matched are appended (found by an anti-join against the distinct
-    keys of ``big``, which a partial aggregate keeps small).
+    keys of ``big``, which a partial aggregate keeps small). A larger ``small`` is
+    joined the same way by a shuffle: Spark can split a hot key of a left join over
+    tasks, but not one of a full join.
     """
-    side, ok = sized_broadcast(small, max_rows)
+    side, _ = sized_broadcast(small, max_rows)
     cond = big[big_key] == side[small_key]
-    if not ok:
-        return big.join(side, cond, "full")
     matched = big.join(side, cond, "left")
     used = big.select(F.col(big_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     unmatched = side.join(used, side[small_key] == used["__k"], "left_anti")

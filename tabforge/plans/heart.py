@@ -91,10 +91,15 @@ def heart_feature_sets(spark: SparkSession, base: str) -> DataFrame:
     return with_features(heart_clean(spark, base)).select(*KEYS, "max_HR", "bp_diff_from_norm")
 
 
+def whole_years(age: str):
+    """Age truncated toward zero; unlike a cast to int, it takes numbers of any size."""
+    return F.when(F.col(age) < 0, F.ceil(age)).otherwise(F.floor(age))
+
+
 def smoke_from_literal_rates(cleaned: DataFrame) -> DataFrame:
     """``smoke_source_2``: observed smoking, else the fixed rate of the age band
     times the sex factor (1 for women, 0.132/0.1 for men)."""
-    a = F.col("age").cast("int")
+    a = whole_years("age")
     rate = None
     for lo, hi, r in LITERAL_RATES:
         cond = (a >= lo) if hi is None else a.between(lo, hi)
@@ -128,7 +133,7 @@ def survey_rates(pages: DataFrame, url: str = SURVEY_URL) -> DataFrame:
 def smoke_from_scraped_rates(cleaned: DataFrame, rates: DataFrame) -> DataFrame:
     """``smoke_source_1``: observed smoking, else the scraped rate of the age
     band; no band, or a band missing from the page, gives null."""
-    labelled = cleaned.withColumn("__band", band(F.col("age").cast("int"), SCRAPED_BANDS))
+    labelled = cleaned.withColumn("__band", band(whole_years("age"), SCRAPED_BANDS))
     r = rates.select(F.col("band").alias("__band"), F.col("rate").alias("__rate"))
     joined = join_small(labelled, r, "__band", "left")
     return (joined.withColumn("smoke_source_1", F.coalesce(F.col("smoke").cast("double"), F.col("__rate")))
