@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -100,6 +100,42 @@ def roc_auc(pred: DataFrame, label: str = "label", raw: str = "rawPrediction") -
                                          numBins=0).evaluate(pred)
 
 
+def prefix_scores(model, held_out: DataFrame, sizes: Sequence[int], folder: str) -> dict[int, tuple[float, float]]:
+    """(ROC AUC, accuracy) of the first ``t`` trees of a fitted forest or boosted
+    ensemble, for each ``t`` of ``sizes``. The model is saved to ``folder``, which
+    gives the value of every leaf; one pass then finds the leaves of each row."""
+    forest = isinstance(model, RandomForestClassificationModel)
+    model = model.setLeafCol("leaf")
+    model.write().overwrite().save(folder)
+    stats = F.col("nodeData.impurityStats")
+    value = stats[1] / F.aggregate(stats, F.lit(0.0), lambda a, b: a + b) if forest else F.col("nodeData.prediction")
+    leaves = (held_out.sparkSession.read.parquet(f"{folder}/data").where("nodeData.leftChild < 0")
+              .select("treeID", "nodeData.id", value.alias("value")).orderBy("treeID", "id").toPandas())
+    weights = np.array(model.treeWeights)
+    values = leaves["value"].to_numpy() * weights[leaves["treeID"]]
+    first = np.searchsorted(leaves["treeID"], np.arange(len(weights)))
+    last = np.array(sizes) - 1
+
+    def votes(found: pd.Series) -> pd.Series:
+        # Self-contained (numpy and pandas only) so executors need not import
+        # this package.
+        import numpy as np
+        import pandas as pd
+
+        if not len(found):
+            return pd.Series([], dtype=object)
+        return pd.Series(list(np.cumsum(values[np.vstack(found).astype(int) + first], axis=1)[:, last]))
+
+    scored = model.transform(held_out).select("label", F.pandas_udf(votes, "array<double>")(vector_to_array("leaf")).alias("votes"))
+    scored = scored.select("label", *[(F.col("votes")[i] - (t / 2 if forest else 0.0)).alias(f"s{t}")
+                                      for i, t in enumerate(sizes)]).cache()
+    accuracies = scored.agg(*[F.avg(((F.col(f"s{t}") > 0).cast("double") == F.col("label")).cast("double")).alias(f"s{t}")
+                              for t in sizes]).first()
+    out = {t: (roc_auc(scored, raw=f"s{t}"), accuracies[f"s{t}"]) for t in sizes}
+    scored.unpersist()
+    return out
+
+
 def weighted_f1(pred: DataFrame, label: str = "label") -> float:
     return MulticlassClassificationEvaluator(labelCol=label, metricName="f1").evaluate(pred)
 
