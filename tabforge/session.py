@@ -56,9 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """Folder under the shared folder for one run of ``job``: always the same one for
+    the name ``run``, a new one without a name."""
+    return f"{shared_dir(spark)}/{job}/{run or uuid.uuid4().hex}"
 
 
 def table_path(base: str, name: str) -> str:

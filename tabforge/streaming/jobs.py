@@ -11,6 +11,9 @@ earlier output instead of adding to it, which makes the sink exactly-once.
 * Listing ingest keeps, per model, the first record by arrival; a batch only
   appends models that no earlier batch wrote, so a model once written is never
   replaced. Lines that no reader accepts are set aside per batch.
+* The header of a CSV file may arrive in another batch than its other lines. All
+  headers seen are kept beside the progress, and lines whose header is still to
+  come wait there and join the next batch.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tabforge.plans.cars import first_per_model
 from tabforge.plans.words import tokens
+from tabforge.operators.relational import join_small
 from tabforge.session import is_single_file, path_exists
-from tabforge.sources.car_feed import classify_lines
+from tabforge.sources.car_feed import LINE_COLUMNS, classify_lines
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,12 +77,25 @@ def run_listing_ingest(spark: SparkSession, source: str, checkpoint: str, table:
                        files_per_batch: int | None = None) -> None:
     """Process every feed line available now under ``source`` and stop.
     New models go to ``table/batch=<id>``, rejected lines to
-    ``rejects/batch=<id>``."""
+    ``rejects/batch=<id>``, CSV lines without a header so far to
+    ``<checkpoint>/waiting/batch=<id>``."""
     lines = _stream(spark, source, files_per_batch)
+    headers, waiting = f"{checkpoint}/headers", f"{checkpoint}/waiting"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
-        classified.where(F.col("status") == "reject").select("feed_file", "line_no", "fmt", "record") \
+        is_header = (F.col("fmt") == "csv") & (F.col("line_no") == 1)
+        batch = batch.select(LINE_COLUMNS)
+        batch.where(is_header).distinct().write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+        known = spark.read.parquet(headers).where(F.col("batch") <= batch_id).select(LINE_COLUMNS).distinct()
+        batch = batch.where(~is_header)
+        if _path_exists(spark, f"{waiting}/batch={batch_id - 1}"):
+            batch = batch.unionByName(spark.read.parquet(f"{waiting}/batch={batch_id - 1}"))
+        classified = classify_lines(batch.unionByName(known)).persist()
+        rejected = join_small(classified.where(F.col("status") == "reject"),
+                              known.select("feed_file", F.lit(True).alias("has_header")), "feed_file")
+        headless = (F.col("fmt").eqNullSafe("csv")) & F.col("has_header").isNull()
+        rejected.where(headless).select(LINE_COLUMNS).write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+        rejected.where(~headless).select("feed_file", "line_no", "fmt", "record") \
             .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
         records = classified.where(F.col("status") == "record")
         first = first_per_model(records, ["landed_at", "source_rank", "feed_file", "line_no"])

@@ -72,3 +72,36 @@ def test_stream_queries_match_batch(spark, sf0001):
     models = streams.car_feed_stream_ingest(spark, sf0001)
     union = listing_records(cars.feed(spark, sf0001))
     assert models.count() == union.select("car_model").distinct().count()
+
+
+def test_listing_stream_waits_for_late_headers(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up feed lines for the test: one file's header comes before its lines, one's after them, one's never.
+    batches = [
+        [("early.csv", "csv", 1, t0, "price,car_model,year_of_manufacture,fuel"), ("late.csv", "csv", 2, t0, "Beta,2002,2.5,Diesel"),
+         ("never.csv", "csv", 2, t0, "Delta,2002,2.5,Diesel"), ("bad.json", "json", 1, t0, "{")],
+        [("early.csv", "csv", 2, t0, "1.5,Alpha,2001,Petrol"), ("late.csv", "csv", 3, t0, "too,short")],
+        [("late.csv", "csv", 1, t0, "car_model,year_of_manufacture,price,fuel")],
+    ]
+    work = tempfile.mkdtemp(prefix="car-stream-")
+    src, ckpt, table, rej = (os.path.join(work, p) for p in ("in", "ckpt", "table", "rejects"))
+    for i, rows in enumerate(batches):
+        feed = spark.createDataFrame(rows, "feed_file string, fmt string, line_no int, landed_at timestamp, record string")
+        feed.coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+        run_listing_ingest(spark, os.path.join(src, "*"), ckpt, table, rej)
+    assert {r.car_model: r.price for r in ingested_models(spark, table).collect()} == {"Alpha": 1.5, "Beta": 2.5}
+    assert {(r.feed_file, r.line_no) for r in spark.read.parquet(rej).collect()} == {("bad.json", 1), ("late.csv", 3)}
+    assert [r.feed_file for r in spark.read.parquet(f"{ckpt}/waiting/batch=2").collect()] == ["never.csv"]
+
+
+def test_named_runs_resume(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="tables-")
+    tables = {"text_lines": ("value", streams.word_count_stream), "car_feed_records": ("record", streams.car_feed_stream_ingest)}
+    for name, (column, query) in tables.items():
+        rows = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        for half in range(2):
+            part = rows.where(F.pmod(F.hash(column), F.lit(2)) == half).coalesce(1)
+            part.write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
+            resumed = query(spark, base, run="nightly")
+        key = resumed.columns[0] if name == "car_feed_records" else "*"
+        assert sorted(map(str, resumed.select(key).collect())) == sorted(map(str, query(spark, base).select(key).collect()))
