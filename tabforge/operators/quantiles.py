@@ -2,18 +2,18 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer, so a big column ends up in a single task. Here exact
-quantiles are found by selection instead, in two passes:
-
-1. One aggregation counts the non-null values of every column and takes
-   approximate percentiles (a mergeable sketch, bounded memory) just below and
-   just above each wanted quantile. Those two values bracket the wanted ranks.
-2. One ranking job keeps only the values inside each bracket, plus a single
-   "below the bracket" count per bracket, and runs a value-count aggregation
-   and a running sum per bracket. A bracket holds about ``6 * eps * n``
-   values (ties collapse into one count), so no task holds a whole column.
-
-A bracket the sketch got wrong (its error bound is probabilistic in merges)
-is detected and re-ranked over the whole column, so results are always exact.
+quantiles are found by selection instead:
+
+1. One aggregation counts the values of every column and takes approximate
+   percentiles (a mergeable sketch, bounded memory) just below and just above
+   each wanted quantile. Those two values bracket the wanted ranks.
+2. A second aggregation counts the values below and inside each bracket. A
+   bracket that still holds more than ``MAX_RANKED`` values is narrowed by a
+   sketch of its own values; one that misses its ranks (the sketch's error bound
+   is probabilistic) is taken again with more slack.
+3. Only values inside the brackets are shuffled and ranked. A bracket of one
+   value needs no ranking.
+
 Positions follow linear interpolation at ``1 + (n - 1) q`` over the sorted
 non-null values (the pandas and DuckDB ``quantile_cont`` definition).
 """
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import nan_to_null
 
 DEFAULT_RELATIVE_ERROR = 1e-4
+MAX_RANKED = 1_000_000  # values of one bracket that a single task ranks
 
 
 def _value(c: str):
@@ -41,95 +42,94 @@ def _positions(n: int, q: float):
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    relative_error: float = DEFAULT_RELATIVE_ERROR) -> dict[str, dict[float, float | None]]:
+                    relative_error: float = DEFAULT_RELATIVE_ERROR,
+                    max_ranked: int = MAX_RANKED) -> dict[str, dict[float, float | None]]:
     """Exact linearly interpolated quantiles of each column, skipping nulls and NaN.
 
     Returns ``{column: {q: value}}``; a column without values gives None.
     """
     columns, probs = list(columns), list(probs)
-    if not columns:
-        return {}
-    eps = relative_error
-    acc = int(round(1 / eps))
-    edges = []
-    for q in probs:
-        edges += [max(0.0, q - 3 * eps), min(1.0, q + 3 * eps)]
+    if not columns or not probs:
+        return {c: {} for c in columns}
+    slack = 3 * relative_error
+    edges = [min(1.0, max(0.0, q + side)) for q in probs for side in (-slack, slack)]
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.count(_value(c)).alias(f"n{i}"), F.percentile_approx(_value(c), edges, acc).alias(f"b{i}")]
+        aggs += [F.count(_value(c)).alias(f"n{i}"),
+                 F.percentile_approx(_value(c), edges, round(1 / relative_error)).alias(f"b{i}")]
     first = df.agg(*aggs).first()
 
-    tasks = []
+    brackets = []
     for i, c in enumerate(columns):
-        n = int(first[f"n{i}"])
-        if n == 0:
-            continue
-        b = first[f"b{i}"]
-        for j, q in enumerate(probs):
-            _, r1, r2 = _positions(n, q)
-            tasks.append({"col": c, "q": q, "lo": b[2 * j], "hi": b[2 * j + 1], "ranks": sorted({r1, r2})})
-
-    found = _rank_values(df, tasks) if tasks else {}
-    retry = [t for t_id, t in enumerate(tasks) if any((t_id, r) not in found for r in t["ranks"])]
-    if retry:
-        wide = [dict(t, lo=None, hi=None) for t in retry]
-        again = _rank_values(df, wide)
-        ids = [tasks.index(t) for t in retry]
-        for k, t_id in enumerate(ids):
-            for r in tasks[t_id]["ranks"]:
-                found[(t_id, r)] = again[(k, r)]
+        n = first[f"n{i}"]
+        for j, q in enumerate(probs if n else []):
+            pos, low, high = _positions(n, q)
+            brackets.append({"col": c, "q": q, "pos": pos, "ranks": (low, high), "slack": slack, "lo": -math.inf,
+                             "hi": math.inf, "below": 0, "inside": n, "narrow": False, "trial": first[f"b{i}"][2 * j:2 * j + 2]})
+    _count_trials(df, brackets)
+    while wide := [b for b in brackets if b["lo"] < b["hi"] and not b["narrow"] and b["inside"] > max_ranked or b["missed"]]:
+        _sketch_trials(df, wide, relative_error)
+        _count_trials(df, wide)
+    _rank_values(df, brackets)
 
     out: dict[str, dict[float, float | None]] = {c: {q: None for q in probs} for c in columns}
-    n_of = {c: int(first[f"n{i}"]) for i, c in enumerate(columns)}
-    for t_id, t in enumerate(tasks):
-        pos, r1, r2 = _positions(n_of[t["col"]], t["q"])
-        a, b = found[(t_id, r1)], found[(t_id, r2)]
-        out[t["col"]][t["q"]] = a if r1 == r2 else a + (b - a) * (pos - r1)
+    for b in brackets:
+        low, high = b["values"]
+        out[b["col"]][b["q"]] = low if low == high else low + (high - low) * (b["pos"] - b["ranks"][0])
     return out
 
 
-def _rank_values(df: DataFrame, tasks: list[dict]) -> dict[tuple[int, int], float]:
-    """``{(task, rank): value}`` for ranks that fall inside their bracket.
+def _inside(b: dict):
+    return _value(b["col"]).between(b["lo"], b["hi"])
 
-    Each row contributes, per task, either its value (inside the bracket), a
-    null marker (below it) or nothing (above it). After a value-count
-    aggregation the null marker sorts first, so the running sum is the rank.
-    """
-    spark = df.sparkSession
-    entries = []
-    for t_id, t in enumerate(tasks):
-        v = _value(t["col"])
-        lo, hi = t["lo"], t["hi"]
-        inside = v.isNotNull()
-        below = F.lit(False)
-        if lo is not None:
-            inside = inside & (v >= F.lit(lo))
-            below = v < F.lit(lo)
-        if hi is not None:
-            inside = inside & (v <= F.lit(hi))
-        entries.append(F.when(inside, F.struct(F.lit(t_id).alias("t"), v.alias("v")))
-                        .when(below, F.struct(F.lit(t_id).alias("t"), F.lit(None).cast("double").alias("v"))))
-    band = (df.select(F.explode(F.array(*entries)).alias("e"))
-              .where(F.col("e").isNotNull()).select("e.t", "e.v"))
-    counts = band.groupBy("t", "v").count()
-    w = (Window.partitionBy("t").orderBy(F.col("v").asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = counts.withColumn("cum", F.sum("count").over(w))
-    wanted = spark.createDataFrame([(t_id, r) for t_id, t in enumerate(tasks) for r in t["ranks"]],
-                                   "t int, r long")
-    # The bracket is valid for rank r when the values below it number fewer
-    # than r and some value inside it reaches r.
-    below = cum.where(F.col("v").isNull()).select("t", F.col("cum").alias("below"))
-    hits = (cum.where(F.col("v").isNotNull())
-               .join(F.broadcast(wanted), "t")
-               .where(F.col("cum") >= F.col("r"))
-               .groupBy("t", "r").agg(F.min("v").alias("v")))
-    rows = hits.join(below, "t", "left").collect()
-    out = {}
-    for row in rows:
-        if row["below"] is None or row["below"] < row["r"]:
-            out[(row["t"], int(row["r"]))] = row["v"]
-    return out
+
+def _sketch_trials(df: DataFrame, brackets: list[dict], relative_error: float) -> None:
+    """Propose a narrower bracket from a sketch of the values inside the present one."""
+    aggs = []
+    for i, b in enumerate(brackets):
+        shares = [(r - b["below"]) / b["inside"] for r in b["ranks"]]
+        edges = [max(0.0, shares[0] - b["slack"]), min(1.0, shares[1] + b["slack"])]
+        aggs.append(F.percentile_approx(F.when(_inside(b), _value(b["col"])), edges, round(1 / relative_error)).alias(f"b{i}"))
+    for b, trial in zip(brackets, df.agg(*aggs).first()):
+        b["trial"] = trial
+
+
+def _count_trials(df: DataFrame, brackets: list[dict]) -> None:
+    """Accept each proposed bracket that holds its ranks and is narrower; give the others more slack."""
+    if not brackets:
+        return
+    aggs = []
+    for b in brackets:
+        v, (lo, hi) = _value(b["col"]), b["trial"]
+        aggs += [F.count_if(v < lo), F.count_if(v.between(lo, hi))]
+    counts = df.agg(*[a.alias(f"c{i}") for i, a in enumerate(aggs)]).first()
+    for i, b in enumerate(brackets):
+        below, inside = counts[2 * i], counts[2 * i + 1]
+        b["missed"] = not below < b["ranks"][0] <= b["ranks"][1] <= below + inside
+        if not b["missed"]:
+            # What a sketch can't halve is mostly copies of two values, which collapse before ranking.
+            b.update(lo=b["trial"][0], hi=b["trial"][1], below=below, inside=inside, narrow=2 * inside > b["inside"])
+        else:
+            b["slack"] *= 4
+
+
+def _rank_values(df: DataFrame, brackets: list[dict]) -> None:
+    """Set ``values``, the values at both ranks of each bracket. Equal values collapse
+    into one count before the shuffle; the running sum of the counts is the rank."""
+    for b in brackets:
+        b["values"] = (b["lo"], b["lo"])
+    ranked = [b for b in brackets if b["lo"] < b["hi"]]
+    if not ranked:
+        return
+    entries = [F.when(_inside(b), F.struct(F.lit(i).alias("t"), _value(b["col"]).alias("v"))) for i, b in enumerate(ranked)]
+    counts = (df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+                .groupBy("e.t", "e.v").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counts.withColumn("rank", F.sum("n").over(w))
+    found = reached.agg(*[F.min(F.when((F.col("t") == i) & (F.col("rank") >= r - b["below"]), F.col("v"))).alias(f"v{i}_{side}")
+                          for i, b in enumerate(ranked) for side, r in enumerate(b["ranks"])]).first()
+    for i, b in enumerate(ranked):
+        b["values"] = (found[2 * i], found[2 * i + 1])
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -45,15 +45,15 @@ def raw(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, TABLE)
 
 
-def imputed(df: DataFrame) -> DataFrame:
-    """Absolute day counts, then the mode fill of the housing type, median
-    fills of the scores and total area, and zero for missing bureau requests."""
-    df = absolute(df, DAY_COLUMNS)
-    values = {}
-    values.update(fit_modes(df, MODE_FILL))
-    values.update(fit_medians(df, MEDIAN_FILL))
-    values.update({c: 0.0 for c in ZERO_FILL})
-    return fill_values(df, values)
+def fit_fills(df: DataFrame) -> dict:
+    """What ``imputed`` fills in: the mode of the housing type, medians of the scores
+    and the total area, and zero for missing bureau requests."""
+    return {**fit_modes(df, MODE_FILL), **fit_medians(df, MEDIAN_FILL), **{c: 0.0 for c in ZERO_FILL}}
+
+
+def imputed(df: DataFrame, fills: dict | None = None) -> DataFrame:
+    """Absolute day counts, then missing values filled by ``fills`` (learnt from ``df`` if not given)."""
+    return fill_values(absolute(df, DAY_COLUMNS), fit_fills(df) if fills is None else fills)
 
 
 def capped(df: DataFrame) -> DataFrame:
@@ -61,16 +61,17 @@ def capped(df: DataFrame) -> DataFrame:
     return cap(df, fit_fences(df, CAPPED))
 
 
-def cleaned(df: DataFrame) -> DataFrame:
+def cleaned(df: DataFrame, fills: dict | None = None) -> DataFrame:
     """The full cleaning chain, target encoding last."""
-    return target_encode(capped(imputed(df)), ENCODED, LABEL)
+    return target_encode(capped(imputed(df, fills)), ENCODED, LABEL)
 
 
 def clean_load(df: DataFrame, out_dir: str, table: str = "final_data_table") -> DataFrame:
     """Clean and replace ``table``; the missing counts before and after
     imputation and 5 read-back rows are written beside it as reports."""
-    before_after(df).write.mode("overwrite").parquet(f"{out_dir}/reports/missing_before_after")
-    loaded = save_table(cleaned(df), table, f"{out_dir}/{table}")
+    fills = fit_fills(df)
+    before_after(df, fills).write.mode("overwrite").parquet(f"{out_dir}/reports/missing_before_after")
+    loaded = save_table(cleaned(df, fills), table, f"{out_dir}/{table}")
     loaded.limit(5).write.mode("overwrite").parquet(f"{out_dir}/reports/read_back")
     return loaded
 
@@ -84,10 +85,10 @@ def raw_load(df: DataFrame, out_dir: str, table: str = "initial_data_table") ->
     return loaded
 
 
-def before_after(df: DataFrame) -> DataFrame:
+def before_after(df: DataFrame, fills: dict | None = None) -> DataFrame:
     """Missing counts of every column before and after imputation."""
     before = missing_counts(df).select("column_name", F.col("missing").alias("missing_before"))
-    after = missing_counts(imputed(df)).select("column_name", F.col("missing").alias("missing_after"))
+    after = missing_counts(imputed(df, fills)).select("column_name", F.col("missing").alias("missing_after"))
     # One row per column on each side: a tiny join.
     return before.join(F.broadcast(after), "column_name").select("column_name", "missing_before", "missing_after")
 
