@@ -49,30 +49,33 @@ def target_encode(df: DataFrame, columns: Sequence[str], label: str, fit_on: Dat
 
 
 def one_hot_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_ONE_HOT_LEVELS) -> dict:
-    """Sorted distinct non-null levels of each column (a bounded fit step: at
-    most ``max_levels`` per column, else an error)."""
+    """Sorted distinct non-null levels of each column; None for a column of more than ``max_levels``."""
     entries = [F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in columns]
     levels = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
                 .where(F.col("v").isNotNull()).distinct())
     counts = {r["k"]: r["n"] for r in levels.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = [c for c, n in counts.items() if n > max_levels]
-    if too_many:
-        raise ValueError(f"more than {max_levels} levels in {too_many}")
-    got = levels.groupBy("k").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect()
-    by = {r["k"]: list(r["vs"]) for r in got}
-    return {c: by.get(c, []) for c in columns}
+    narrow = [c for c in columns if counts.get(c, 0) <= max_levels]
+    found = levels.where(F.col("k").isin(narrow)).collect()
+    return {c: sorted(r["v"] for r in found if r["k"] == c) if c in narrow else None for c in columns}
 
 
 def one_hot(df: DataFrame, columns: Sequence[str], levels: dict | None = None, drop_first: bool = True,
             keep_source: bool = False) -> DataFrame:
     """Named 0/1 columns ``col_level`` per level of each column, dropping the
-    first sorted level when ``drop_first``; a null gives all zeros."""
+    first sorted level when ``drop_first``; a null gives all zeros.
+
+    A column with too many levels for a column each (None in ``levels``) becomes one
+    sparse column ``col_levels`` instead: a map from the row's level to 1, empty for a null."""
     levels = levels or one_hot_levels(df, columns)
     new = {}
     for c in columns:
-        lv = levels[c][1:] if drop_first else levels[c]
-        for v in lv:
-            new[f"{c}_{v}"] = F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0))
+        text = F.col(c).cast("string")
+        if levels[c] is None:
+            new[f"{c}_levels"] = F.map_from_arrays(F.array_compact(F.array(text)), F.when(text.isNull(), F.array().cast("array<int>"))
+                                                   .otherwise(F.array(F.lit(1))))
+            continue
+        for v in levels[c][1:] if drop_first else levels[c]:
+            new[f"{c}_{v}"] = F.coalesce((text == F.lit(v)).cast("int"), F.lit(0))
     out = df.withColumns(new)
     return out if keep_source else out.drop(*columns)
 

@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from tabforge.functions import map_columns_of_type, round_half_even
+from tabforge.operators.features import one_hot, one_hot_levels
 from tabforge.operators.profile import box_stats, numeric_summary, separation_auc
 from tabforge.operators.quantiles import approx_quantiles, exact_quantiles
 from tabforge.operators.relational import first_n, keep_first, top_k
@@ -25,6 +26,8 @@ def test_exact_quantiles_against_sorting(spark):
     got = exact_quantiles(df, ["v"], [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0], relative_error=0.01)
     for q, v in got["v"].items():
         assert math.isclose(v, _interp(vals, q), rel_tol=1e-12), q
+    # Brackets of more than 20 values are narrowed by further sketches.
+    assert exact_quantiles(df, ["v"], list(got["v"]), relative_error=0.05, max_ranked=20) == got
     empty = spark.createDataFrame([(None,)], "v double")
     assert exact_quantiles(empty, ["v"], [0.5])["v"][0.5] is None
 
@@ -123,3 +126,9 @@ def test_auc_of_a_score_without_values_is_null(spark):
     rows = spark.createDataFrame([(0, 0.9, None), (1, 0.1, None), (1, 0.95, None)], "y int, a double, b double")
     got = {r["column_name"]: r["auc"] for r in separation_auc(rows, ["a", "b"], "y").collect()}
     assert got == {"a": 0.5, "b": None}
+
+
+def test_one_hot_with_many_levels_is_sparse(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", None), (4, None, "x")], "id int, wide string, slim string")
+    got = one_hot(df, ["wide", "slim"], one_hot_levels(df, ["wide", "slim"], max_levels=2)).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, {"a": 1}, 0), (2, {"b": 1}, 1), (3, {"c": 1}, 0), (4, {}, 0)]
