@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.texts import CODE_POINT, SPACE, Words, blocks, per_text, repeated, text_bytes
+from tabforge.operators.relational import join_small
 from tabforge.session import run_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -109,7 +110,8 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
     measure(docs).write.parquet(staged)
     measures = spark.read.parquet(staged)
     by_source, by_lang, overall = thresholds(measures)
-    judged = measures.join(by_source, ["lang", "source"], "left").join(by_lang, ["lang"], "left") \
+    # Documents stay where they are while there are few groups: one source may have written a third of them.
+    judged = join_small(join_small(measures, by_source, ["lang", "source"]), by_lang, ["lang"]) \
         .join(F.broadcast(overall), how="left")
     failed = F.lit(False)
     for name, rate in _shares().items():
