@@ -2,7 +2,8 @@
 
 The element trees of a host's pages are aligned with each other by simple tree matching
 into one wrapper tree. A node whose text is the same on every page is part of the host's
-template; nodes whose text varies are slots for content. Elements that never hold an
+template; nodes whose text varies are slots for content. Copies of a page count once, and
+what stands inside an article element is never taken for template. Elements that never hold an
 article (menus, forms, adverts, comments...) are left out wherever they stand, which is
 also all that can be told for hosts with few pages.
 """
@@ -110,21 +111,31 @@ def read_page(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
     return blocks
 
 
-# A wrapper node is [label, pages with own text, its smallest and largest text hash, children].
+def content(blocks: list[tuple]) -> list[tuple]:
+    """The blocks that may be the page's content: those of its article elements, if it has any."""
+    blocks = [b for b in blocks if not b[2]]
+    return [b for b in blocks if b[3]] or blocks
+
+
+# A wrapper node is [label, distinct pages with own text, its smallest and largest text hash, children].
+# Pages are named by a hash of their content; the MIN_PAGES smallest hashes tell whether there are that many.
 
 
 def page_tree(blocks: list[tuple]) -> list:
-    """The page's tree, in which siblings with the same label are one node."""
-    root, texts = ["", 0, 0, 0, []], {}
-    for path, text, *_ in blocks:
+    """The tree of the page outside its article elements, in which siblings with the same label are one node."""
+    root, texts = ["", [], 0, 0, []], {}
+    page = zlib.crc32("\n".join(b[1] for b in content(blocks)).encode("utf-8", "replace"))
+    for path, text, never, article in blocks:
+        if never or article:
+            continue
         node = root
         for label in path:
             child = next((c for c in node[4] if c[0] == label), None)
             if child is None:
-                node[4].append(child := [label, 0, 0, 0, []])
+                node[4].append(child := [label, [], 0, 0, []])
             node = child
         texts[id(node)] = zlib.crc32(text.encode("utf-8", "replace"), texts.get(id(node), 0))
-        node[1:4] = [1, texts[id(node)], texts[id(node)]]
+        node[1:4] = [[page], texts[id(node)], texts[id(node)]]
     return root
 
 
@@ -163,18 +174,20 @@ def merge(a: list, b: list) -> list:
         if p < len(a[4]):
             children.append(merge(a[4][p], b[4][q]))
         i, j = p + 1, q + 1
-    return [a[0], a[1] + b[1], low, high, children]
+    return [a[0], sorted({*a[1], *b[1]})[:MIN_PAGES], low, high, children]
 
 
-def template_slots(wrapper: list, min_pages: int = MIN_PAGES) -> list[str]:
-    """Paths of the nodes whose text is the same on all of the pages that have them."""
-    found, open_nodes = [], [(wrapper, ())]
+def template_slots(wrapper: list) -> list[str]:
+    """Paths whose text is the same on all of the pages that have them."""
+    slots, open_nodes = {}, [(wrapper, ())]
     while open_nodes:
         node, path = open_nodes.pop()
-        if node[1] >= min_pages and node[2] == node[3]:
-            found.append("/".join(path))
+        if node[1]:  # pages that order their elements differently have several nodes for a path
+            pages, texts = slots.setdefault("/".join(path), (set(), set()))
+            pages.update(node[1])
+            texts.update(node[2:4])
         open_nodes += [(c, (*path, c[0])) for c in node[4]]
-    return sorted(set(found))
+    return sorted(path for path, (pages, texts) in slots.items() if len(pages) >= MIN_PAGES and len(texts) == 1)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -211,10 +224,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str, template: set[str]) -> str:
     """The content blocks of a page, one on each line."""
-    blocks = [b for b in read_page(html) if not b[2]]
-    if any(b[3] for b in blocks):
-        blocks = [b for b in blocks if b[3]]
-    return "\n".join(text for path, text, *_ in blocks if "/".join(path) not in template)
+    return "\n".join(text for path, text, _, article in content(read_page(html)) if article or "/".join(path) not in template)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

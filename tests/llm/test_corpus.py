@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small texts made up for the tests."""
 
 import array
+import functools
 import hashlib
 import itertools
 import os
@@ -170,6 +171,24 @@ def test_constant_page_parts_are_template(spark):
     assert got[3] == "T3\nOne & two 3" and got[50] == "" and got[51] == "a < b\nc"
 
 
+def page_texts(pages: list[str]) -> list[str]:
+    """Main texts of the pages of one host."""
+    trees = [wrapper_extraction.page_tree(wrapper_extraction.read_page(p)) for p in pages]
+    template = set(wrapper_extraction.template_slots(functools.reduce(wrapper_extraction.merge, trees)))
+    return [wrapper_extraction.main_text(p, template) for p in pages]
+
+
+def test_copies_of_a_page_keep_their_text():
+    copied = "<div class=x>Same on all</div><div class=y><h2>Title</h2>Only here</div><div class=z>Rare</div>"
+    assert page_texts([copied] * 12) == ["Same on all\nTitle\nOnly here\nRare"] * 12
+    others = [f"<div class=x>Same on all</div><div class=y><h2>T{i}</h2>Text {i}</div>" for i in range(12)]
+    assert page_texts([copied] * 12 + others)[::12] == ["Title\nOnly here\nRare", "T0\nText 0"]
+
+
+def test_fixed_headings_of_articles_stay():
+    assert page_texts([f"<article><h2>Abstract</h2><p>Text {i}</article>" for i in range(12)])[3] == "Abstract\nText 3"
+
+
 def test_classifier_is_right_on_held_out_documents(spark, sf001):
     scores = queries.quality_scores(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     right = [r["predicted"] == r["quality"] for r in scores.collect()]
