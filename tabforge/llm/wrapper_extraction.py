@@ -30,7 +30,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|noscript|template|svg|iframe|title)\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*"|'[^']*')*+)>
     |<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S | re.I | re.X)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_INVISIBLE = re.compile(r"(?:^|[;\s])visibility\s*:\s*hidden")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -39,8 +40,12 @@ _NO_ARTICLE = set("head nav footer aside form button select option dialog menu o
 _NO_ARTICLE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo consent "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
-    "search share sharing sidebar social sponsor sponsored subscribe toolbar".split())
-_PAGE_HEAD = {"header", "masthead"}  # boilerplate at the top of a page, but the title inside an article
+    "search share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "ad-banner ad-container ad-slot adsbygoogle comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu "
+    "main-nav main-navigation nav-bar nav-menu newsletter-signup page-footer related-articles related-posts search-form "
+    "share-buttons site-footer site-nav site-navigation social-links social-share widget-area".split())
+_ARTICLE = {"article", "main"}
+_PAGE_HEAD = {"header", "masthead", "site-header"}  # boilerplate at the top of a page, but the title inside an article
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 
@@ -48,7 +53,8 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 def read_page(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
     """Blocks of text in page order: path of elements, text, never an article, inside an article element."""
     blocks, pieces, links = [], [], []
-    stack = [("", "", False, False)]  # tag, label, never an article, inside an article
+    # Tag, label, never an article, inside an article, how many elements that never hold an article are around that one.
+    stack = [("", "", False, False, 0)]
 
     def flush() -> None:
         text = " ".join("".join(pieces).split())
@@ -56,7 +62,7 @@ def read_page(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
             linked = " ".join("".join(links).split())
             only_links = any(s[0] == "li" for s in stack) and linked == text
             path = tuple(s[1] for s in stack[1:] if s[0] not in _INLINE)
-            blocks.append((path, text, stack[-1][2] or only_links, stack[-1][3]))
+            blocks.append((path, text, stack[-1][2] or only_links, *stack[-1][3:]))
         pieces.clear()
         links.clear()
 
@@ -97,18 +103,37 @@ def read_page(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
                     break
                 if stack[k][0] not in _INLINE and not (tag == "tr" and stack[k][0] in ends):
                     break
-        _, _, never, article = stack[-1]
+        _, _, never, article, around = stack[-1]
         names = {}
         for name, *values in _ATTRIBUTE.findall(m["attrs"]) if m["attrs"] else ():
-            names[name.lower()] = "".join(values).lower()
-        words = set(re.split(r"[^a-z]+", " ".join(names.values())))
-        never = never or tag in _NO_ARTICLE or "hidden" in names or bool(words & _NO_ARTICLE_NAMES) \
-            or not article and (tag in _PAGE_HEAD or bool(words & _PAGE_HEAD))
+            names.setdefault(name.lower(), "".join(values).lower())
+        words = {w for name in ("class", "id", "role") for w in names.get(name, "").split()}
+        if tag in _ARTICLE or names.get("role") in _ARTICLE:
+            never, article, around = False, True, around + never
+        elif tag not in ("html", "body"):
+            never = never or tag in _NO_ARTICLE or "hidden" in names or names.get("aria-hidden") == "true" \
+                or bool(words & _NO_ARTICLE_NAMES or _INVISIBLE.search(names.get("style", ""))) \
+                or not article and (tag in _PAGE_HEAD or bool(words & _PAGE_HEAD))
         label = ".".join([tag, *sorted(w for w in re.split(r"[^a-z]+", names.get("class", "")) if w)])
-        stack.append((tag, label, never, article or tag in ("article", "main") or names.get("role") in ("article", "main")))
+        stack.append((tag, label, never, article, around))
     text_until(len(html))
     flush()
-    return blocks
+    return _settle_articles(blocks)
+
+
+def _settle_articles(blocks: list[tuple]) -> list[tuple[tuple[str, ...], str, bool, bool]]:
+    """Tell the page's article from teasers and comments, which may be article elements too.
+
+    An article element inside a menu, sidebar and the like counts only where no other stands
+    outside of them, and where it has more text than the rest of the page.
+    """
+    least = min((b[4] for b in blocks if b[3] and not b[2]), default=0)
+    if least:
+        inside = sum(len(b[1]) for b in blocks if b[3] and not b[2] and b[4] == least)
+        if inside <= sum(len(b[1]) for b in blocks if not b[3] and not b[2]):
+            least = 0
+    return [(path, text, never or article and around > least, article and around <= least)
+            for path, text, never, article, around in blocks]
 
 
 def content(blocks: list[tuple]) -> list[tuple]:

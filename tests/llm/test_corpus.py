@@ -189,6 +189,19 @@ def test_fixed_headings_of_articles_stay():
     assert page_texts([f"<article><h2>Abstract</h2><p>Text {i}</article>" for i in range(12)])[3] == "Abstract\nText 3"
 
 
+@pytest.mark.parametrize("around", ['body class="has-sidebar"', 'main class="no-sidebar"', 'div style="overflow:hidden"',
+                                    'div aria-hidden="false"', 'div data-id="menu"', 'div class="menu"'])
+def test_elements_around_an_article_do_not_hide_it(around):
+    assert page_texts([f"<{around}><div class='big ad'>Buy</div><article><p>Text</article>"]) == ["Text"]
+    assert page_texts([f"<{around}><article><p>Text</article>"]) == ["Text"]
+
+
+def test_teasers_in_a_sidebar_are_not_the_article():
+    aside = "<aside><article>Teaser</article></aside>"
+    assert page_texts([f"{aside}<article>Text</article>", f"{aside}<div>Some longer text</div>"]) == ["Text", "Some longer text"]
+    assert page_texts(["<div hidden>No</div><div aria-hidden=true>No</div><div id=menu>No</div><p>Yes"]) == ["Yes"]
+
+
 def test_classifier_is_right_on_held_out_documents(spark, sf001):
     scores = queries.quality_scores(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     right = [r["predicted"] == r["quality"] for r in scores.collect()]
