@@ -60,7 +60,7 @@ def read_page(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
         text = " ".join("".join(pieces).split())
         if text:
             linked = " ".join("".join(links).split())
-            only_links = any(s[0] == "li" for s in stack) and linked == text
+            only_links = not stack[-1][3] and linked == text and any(s[0] == "li" for s in stack)
             path = tuple(s[1] for s in stack[1:] if s[0] not in _INLINE)
             blocks.append((path, text, stack[-1][2] or only_links, *stack[-1][3:]))
         pieces.clear()

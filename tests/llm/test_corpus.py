@@ -202,6 +202,11 @@ def test_teasers_in_a_sidebar_are_not_the_article():
     assert page_texts(["<div hidden>No</div><div aria-hidden=true>No</div><div id=menu>No</div><p>Yes"]) == ["Yes"]
 
 
+def test_link_lists_of_articles_stay():
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    assert page_texts([f"{links}<article>Text{links}</article>", f"{links}<p>Text"]) == ["Text\nOne\nTwo", "Text"]
+
+
 def test_classifier_is_right_on_held_out_documents(spark, sf001):
     scores = queries.quality_scores(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     right = [r["predicted"] == r["quality"] for r in scores.collect()]
