@@ -5,7 +5,7 @@ into one wrapper tree. A node whose text is the same on every page is part of th
 template; nodes whose text varies are slots for content. Copies of a page count once, and
 what stands inside an article element is never taken for template. Elements that never hold an
 article (menus, forms, adverts, comments...) are left out wherever they stand, which is
-also all that can be told for hosts with few pages.
+also all that can be told for hosts with a single page.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tabforge.session import run_dir
 
-MIN_PAGES = 10
+MIN_PAGES = 10  # that a part must be on to be template; two are enough on hosts with fewer pages
+LEAST_OWN = 0.1  # own text of a small host's pages for each character they share; with less they are versions of one page
 LARGE_HOSTS = 1000  # a host with at least one page in so many is large, so there are no more large hosts than that
 HOSTS_HELD = 5000
 
@@ -142,25 +143,25 @@ def content(blocks: list[tuple]) -> list[tuple]:
     return [b for b in blocks if b[3]] or blocks
 
 
-# A wrapper node is [label, distinct pages with own text, its smallest and largest text hash, children].
+# A wrapper node is [label, distinct pages with own text, its smallest and largest text hash, length, children].
 # Pages are named by a hash of their content; the MIN_PAGES smallest hashes tell whether there are that many.
 
 
 def page_tree(blocks: list[tuple]) -> list:
     """The tree of the page outside its article elements, in which siblings with the same label are one node."""
-    root, texts = ["", [], 0, 0, []], {}
+    root, texts = ["", [], 0, 0, 0, []], {}
     page = zlib.crc32("\n".join(b[1] for b in content(blocks)).encode("utf-8", "replace"))
     for path, text, never, article in blocks:
         if never or article:
             continue
         node = root
         for label in path:
-            child = next((c for c in node[4] if c[0] == label), None)
+            child = next((c for c in node[5] if c[0] == label), None)
             if child is None:
-                node[4].append(child := [label, [], 0, 0, []])
+                node[5].append(child := [label, [], 0, 0, 0, []])
             node = child
         texts[id(node)] = zlib.crc32(text.encode("utf-8", "replace"), texts.get(id(node), 0))
-        node[1:4] = [[page], texts[id(node)], texts[id(node)]]
+        node[1:5] = [[page], texts[id(node)], texts[id(node)], node[4] + len(text)]
     return root
 
 
@@ -168,7 +169,7 @@ def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: size of the largest order-keeping match, and the matched children."""
     if a[0] != b[0]:
         return 0, []
-    x, y = a[4], b[4]
+    x, y = a[5], b[5]
     best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
     size = [[match(p, q)[0] if p[0] == q[0] else 0 for q in y] for p in x]
     for i in range(len(x)):
@@ -189,17 +190,17 @@ def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
 def merge(a: list, b: list) -> list:
     """Align two trees of one host; nodes without a partner are kept in order."""
     low, high = (min(a[2], b[2]), max(a[3], b[3])) if a[1] and b[1] else (a[2] + b[2], a[3] + b[3])
-    if [c[0] for c in a[4]] == [c[0] for c in b[4]]:  # most pages of a host
-        pairs = [(i, i) for i in range(len(a[4]))]
+    if [c[0] for c in a[5]] == [c[0] for c in b[5]]:  # most pages of a host
+        pairs = [(i, i) for i in range(len(a[5]))]
     else:
         pairs = match(a, b)[1]
     children, i, j = [], 0, 0
-    for p, q in [*pairs, (len(a[4]), len(b[4]))]:
-        children += a[4][i:p] + b[4][j:q]
-        if p < len(a[4]):
-            children.append(merge(a[4][p], b[4][q]))
+    for p, q in [*pairs, (len(a[5]), len(b[5]))]:
+        children += a[5][i:p] + b[5][j:q]
+        if p < len(a[5]):
+            children.append(merge(a[5][p], b[5][q]))
         i, j = p + 1, q + 1
-    return [a[0], sorted({*a[1], *b[1]})[:MIN_PAGES], low, high, children]
+    return [a[0], sorted({*a[1], *b[1]})[:MIN_PAGES], low, high, max(a[4], b[4]), children]
 
 
 def template_slots(wrapper: list) -> list[str]:
@@ -208,11 +209,15 @@ def template_slots(wrapper: list) -> list[str]:
     while open_nodes:
         node, path = open_nodes.pop()
         if node[1]:  # pages that order their elements differently have several nodes for a path
-            pages, texts = slots.setdefault("/".join(path), (set(), set()))
+            pages, texts, lengths = slots.setdefault("/".join(path), (set(), set(), []))
             pages.update(node[1])
             texts.update(node[2:4])
-        open_nodes += [(c, (*path, c[0])) for c in node[4]]
-    return sorted(path for path, (pages, texts) in slots.items() if len(pages) >= MIN_PAGES and len(texts) == 1)
+            lengths.append(node[4])
+        open_nodes += [(c, (*path, c[0])) for c in node[5]]
+    few = len(set().union(*(pages for pages, *_ in slots.values()))) < MIN_PAGES
+    same = {path for path, (pages, texts, _) in slots.items() if len(pages) >= (2 if few else MIN_PAGES) and len(texts) == 1}
+    shared, own = (sum(max(slots[path][2]) for path in paths) for paths in (same, slots.keys() - same))
+    return [] if few and own < LEAST_OWN * shared else sorted(same)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:

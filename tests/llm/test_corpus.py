@@ -207,6 +207,13 @@ def test_link_lists_of_articles_stay():
     assert page_texts([f"{links}<article>Text{links}</article>", f"{links}<p>Text"]) == ["Text\nOne\nTwo", "Text"]
 
 
+def test_two_pages_make_a_template():
+    page = "<div class=x>Same on all</div><div class=y>Text {}</div>"
+    assert page_texts([page.format(1), page.format(2), page.format(2)]) == ["Text 1", "Text 2", "Text 2"]
+    versions = [f"<div class=x>{'A long text. ' * 20}</div><div class=y>{n} views</div>" for n in (7, 8)]
+    assert all("A long text." in text for text in page_texts(versions))
+
+
 def test_classifier_is_right_on_held_out_documents(spark, sf001):
     scores = queries.quality_scores(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     right = [r["predicted"] == r["quality"] for r in scores.collect()]
