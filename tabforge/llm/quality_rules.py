@@ -3,7 +3,8 @@
 Each document gets a few word and line measures. Their distribution is kept in quantile
 sketches per language and source, which merge into sketches per language and for the
 whole corpus. A document fails when a measure lies far above what is usual for its own
-group; groups too small to tell use the next wider one.
+group; groups too small to tell use the next wider one. A source can be stricter than the
+documents around it but not laxer, or one that writes mostly junk would pass as usual.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def _shares() -> dict:
 
 
 def thresholds(measures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Highest allowed shares per (lang, source), per lang and overall, each from merged sketches."""
+    """Documents and highest usual shares per (lang, source), per lang and overall, each from merged sketches."""
     shares = _shares()
     fine = measures.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(rate.cast("double")).alias(name) for name, rate in shares.items()))
@@ -86,7 +87,7 @@ def thresholds(measures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
         if keys != ["lang", "source"]:
             sketches = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(s).alias(s) for s in shares))
-        chosen = [*keys]
+        chosen = [*keys, F.col("n").alias(f"n_{len(keys)}")]
         for s in shares:
             low, mid = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (0.1, 0.5))
             # The lower half of a group is clean even where almost half of its documents are not.
@@ -115,7 +116,10 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .join(F.broadcast(overall), how="left")
     failed = F.lit(False)
     for name, rate in _shares().items():
-        limit = F.coalesce(f"{name}_2", f"{name}_1", f"{name}_0", F.lit(LEAST_MARGIN[name]))
+        own, lang, corpus = (F.col(f"{name}_{keys}") for keys in (2, 1, 0))
+        # A source with over half of a language's documents sets what is usual there too.
+        bound = F.when(2 * F.col("n_2") > F.col("n_1"), corpus).otherwise(lang)
+        limit = F.coalesce(F.when(own.isNotNull(), F.least(own, bound)), lang, corpus, F.lit(LEAST_MARGIN[name]))
         failed = failed | F.coalesce(rate > limit, F.lit(False))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return judged.select("doc_id", *_MEASURES[:-1], base_failed.alias("base_failed"), (~(base_failed | failed)).alias("kept"))

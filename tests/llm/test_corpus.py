@@ -123,6 +123,16 @@ def test_quality_measures(spark, docs):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_a_source_of_junk_does_not_pass_as_usual(spark):
+    # Made-up junk: most texts of one source hold 10 % symbols, in a language it shares and in one of its own.
+    plain = " ".join(f"word{k}" for k in range(100, 130))
+    rows = [(lang, source, plain + " " + "#" * (21 if source == "junk" and i % 5 else 0))
+            for lang, source, n in (("en", "junk", 250), ("en", "good", 400), ("xx", "junk", 250)) for i in range(n)]
+    texts = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, source string, text string")
+    kept = {r["doc_id"] for r in quality_rules.judge(spark, texts).where("kept").collect()}
+    assert kept == {i for i, (_, _, text) in enumerate(rows) if "#" not in text}
+
+
 @pytest.mark.parametrize("partitions", [3, 40])
 def test_exact_copies(docs, partitions):
     from pyspark.sql import functions as F
