@@ -3,6 +3,7 @@
 Text and template are anchored on words that both hold exactly once. The longest
 increasing run of anchors keeps the order of both sides, and the gaps between anchors are
 aligned the same way. Coverage is the share of the template's words that found a partner.
+The words that tell licences apart must all be among them, with no strange word in between.
 """
 
 from __future__ import annotations
@@ -15,21 +16,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Notices by licence identifier, in the wording that works commonly carry.
+# Notices by licence identifier, in the wording that works commonly carry; words in brackets tell the licence.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "AGPL-3.0": ["This work is licensed under the GNU [Affero] General Public License, version [3]."],
+    "Apache-2.0": ["Licensed under the [Apache] License, Version [2.0]."],
+    "BSD-2-Clause": ["Released under the [2-Clause] [BSD] License."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met",
-                     "Released under the 3-Clause BSD License."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.",
+                     "Released under the [3-Clause] [BSD] License."],
+    "GPL-2.0": ["This work is licensed under the [GNU] [General] Public License, version [2]."],
+    "GPL-3.0": ["This work is licensed under the [GNU] [General] Public License, version [3]."],
+    "LGPL-2.1": ["This work is licensed under the GNU [Lesser] General Public License, version [2.1]."],
+    "LGPL-3.0": ["This work is licensed under the GNU [Lesser] General Public License, version [3]."],
+    "MIT": ["Released under the [MIT] License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]."],
+} | {
+    f"CC-{code}-4.0": [f"This work is licensed under a Creative Commons [{name}] [4.0] International License.",
+                       f"Licensed under [CC] [{code}] [4.0]."]
+    for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                       ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 }
 MIN_COVERAGE = 0.8
 
@@ -86,6 +94,7 @@ class NoticeFinder:
     def __init__(self, notices: dict[str, list[str]], min_coverage: float):
         self._least = min_coverage
         self._templates = [(name, [_norm(w) for w in _WORD.findall(t)]) for name, texts in notices.items() for t in texts]
+        self._telling = [{i for i, w in enumerate(_WORD.findall(t)) if w.startswith("[")} for texts in notices.values() for t in texts]
         uses = Counter(w for _, words in self._templates for w in set(words))
         # The word of each notice that few notices share; of words as rare the longest.
         self._keys: dict[str, list[int]] = {}
@@ -117,7 +126,7 @@ class NoticeFinder:
                 start, end = max(done, place - at - 4), place - at + len(template) + 4
                 pairs = align(words[start:end], template)
                 coverage = len({j for _, j in pairs}) / len(template)
-                if coverage >= self._least:
+                if coverage >= self._least and self._told(k, pairs):
                     first, last = start + pairs[0][0], start + pairs[-1][0]
                     found.append((-coverage, -len(template), first, last + 1, name))
                     done = last + 1
@@ -129,13 +138,19 @@ class NoticeFinder:
                 kept.append((name, -coverage, spans[first][0], spans[end - 1][1]))
         return sorted(kept, key=lambda n: n[2])
 
+    def _told(self, k: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that tell the licence are all aligned, with only aligned words between them."""
+        places = [n for n, (_, j) in enumerate(pairs) if j in self._telling[k]]
+        return len(places) == len(self._telling[k]) and \
+            (not places or pairs[places[-1]][0] - pairs[places[0]][0] == places[-1] - places[0])
+
 
 def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Notices in every whole text of ``docs`` (doc_id, text).
 
     Returns one row per notice: doc_id, license, coverage (share of the notice's words
     found in order), first_char and end_char. Letter case and punctuation at word ends do
-    not count. Null and empty texts have none; a repeated notice gives a row each time;
+    not count, nor do brackets around the words of a notice that must not differ. Null and empty texts have none; a repeated notice gives a row each time;
     rows with the same doc_id are scanned separately; other columns are ignored.
     """
     def scanned(batches):

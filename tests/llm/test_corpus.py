@@ -173,6 +173,17 @@ def test_license_notices(spark):
         [(1, "MIT"), (1, "MIT"), (1, "CC-BY-NC-4.0")]
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Released under the GPL License.", []), ("Released under the MIT License.", ["MIT"]),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]), ("Licensed under CC BY 3.0.", []), ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"])])
+def test_the_deciding_words_of_a_notice_must_match(text, found):
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, license_scan.MIN_COVERAGE)
+    assert [name for name, *_ in finder(f"Some text. {text} More text.")] == found
+
+
 def test_constant_page_parts_are_template(spark):
     page = "<div class=x>Same on all</div><div class=y><h2>T{0}</h2>One &amp; <i>t</i>wo {0}<ul><li><a href=q>link {0}</a></ul></div>"
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(12)] + [(50, None, None), (51, "", "<p>a < b<p>c")]
