@@ -1,4 +1,4 @@
-"""Licence notices in texts, found by patience alignment with notice templates.
+"""Licence notices and whole licence texts, found by patience alignment with templates.
 
 Text and template are anchored on words that both hold exactly once. The longest
 increasing run of anchors keeps the order of both sides, and the gaps between anchors are
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Notices by licence identifier, in the wording that works commonly carry; words in brackets tell the licence.
 NOTICES = {
+    "All-rights-reserved": ["[All] [rights] [reserved]."],
     "AGPL-3.0": ["This work is licensed under the GNU [Affero] General Public License, version [3]."],
     "Apache-2.0": ["Licensed under the [Apache] License, Version [2.0]."],
     "BSD-2-Clause": ["Released under the [2-Clause] [BSD] License."],
@@ -26,6 +28,7 @@ NOTICES = {
                      "Released under the [3-Clause] [BSD] License."],
     "GPL-2.0": ["This work is licensed under the [GNU] [General] Public License, version [2]."],
     "GPL-3.0": ["This work is licensed under the [GNU] [General] Public License, version [3]."],
+    "ISC": ["Released under the [ISC] License."],
     "LGPL-2.1": ["This work is licensed under the GNU [Lesser] General Public License, version [2.1]."],
     "LGPL-3.0": ["This work is licensed under the GNU [Lesser] General Public License, version [3]."],
     "MIT": ["Released under the [MIT] License.",
@@ -40,6 +43,8 @@ NOTICES = {
                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 }
 MIN_COVERAGE = 0.8
+WHOLE_TEXT = 60  # words from which on a template is a licence's text, sought by its phrases
+PHRASE = 4
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,6 +53,12 @@ def _norm(word: str) -> str:
     return word.lower().strip(".,;:()[]\"'")
 
 
+def known_templates() -> dict[str, list[str]]:
+    """The notices above and the licence texts of the folder ``licenses``, by licence identifier."""
+    texts = {path.stem: [path.read_text("utf-8")] for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+    return {name: NOTICES.get(name, []) + texts.get(name, []) for name in NOTICES | texts}
+
+
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Matched (text, template) positions in rising order of both."""
     found: list[tuple[int, int]] = []
@@ -88,25 +99,40 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _phrases(words: list[str]) -> zip:
+    return zip(*(words[k:] for k in range(PHRASE)))
+
+
 class NoticeFinder:
-    """Finds notices in texts; each place where template words gather is aligned by itself."""
+    """Finds notices and licence texts; each place where template words gather is aligned by itself."""
 
     def __init__(self, notices: dict[str, list[str]], min_coverage: float):
         self._least = min_coverage
         self._templates = [(name, [_norm(w) for w in _WORD.findall(t)]) for name, texts in notices.items() for t in texts]
         self._telling = [{i for i, w in enumerate(_WORD.findall(t)) if w.startswith("[")} for texts in notices.values() for t in texts]
+        self._phrases: dict[tuple[str, ...], list[tuple[int, int]]] = {}
+        for k, (_, words) in enumerate(self._templates):
+            if len(words) >= WHOLE_TEXT:
+                for j, phrase in enumerate(_phrases(words)):
+                    self._phrases.setdefault(phrase, []).append((k, j))
+                if words[0] == "gnu":  # these share most of their text, so the title up to the version tells them apart
+                    self._telling[k] = set(range(next(j for j, w in enumerate(words) if w[0].isdigit()) + 1))
         uses = Counter(w for _, words in self._templates for w in set(words))
         # The word of each notice that few notices share; of words as rare the longest.
         self._keys: dict[str, list[int]] = {}
         for k, (_, words) in enumerate(self._templates):
+            if len(words) >= WHOLE_TEXT:
+                continue
             may_miss = int((1 - min_coverage) * len(words) + 1e-9)
             for word in sorted(set(words), key=lambda w: (-len(w), uses[w], w))[: may_miss + 1]:
                 self._keys.setdefault(word, []).append(k)
-        self._seek = re.compile("|".join(sorted(map(re.escape, self._keys), key=len, reverse=True)), re.IGNORECASE)
+        sought = [*self._keys, *(("license", "licence", "copyright", "warrant") if self._phrases else ())]
+        self._sought = [w for w in set(sought) if not any(part != w and part in w for part in sought)]
 
     def __call__(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(licence, coverage, first character, end) of every notice; of overlapping ones the best covered."""
-        if not self._seek.search(text):
+        """(licence, coverage, first character, end) of every notice; of overlapping ones the one that explains most words."""
+        lower = text.lower()
+        if not any(word in lower for word in self._sought):
             return []
         spans = [m.span() for m in _WORD.finditer(text)]
         words = [_norm(text[a:b]) for a, b in spans]
@@ -114,7 +140,7 @@ class NoticeFinder:
         for i, word in enumerate(words):
             for k in self._keys.get(word, ()):
                 near.setdefault(k, []).append(i)
-        found = []
+        found = self._whole_texts(words) if self._phrases else []
         for k, places in near.items():
             name, template = self._templates[k]
             done = 0
@@ -128,16 +154,40 @@ class NoticeFinder:
                 coverage = len({j for _, j in pairs}) / len(template)
                 if coverage >= self._least and self._told(k, pairs):
                     first, last = start + pairs[0][0], start + pairs[-1][0]
-                    found.append((-coverage, -len(template), first, last + 1, name))
+                    found.append((-len(pairs), -coverage, first, last + 1, name))
                     done = last + 1
         taken: list[tuple[int, int]] = []
         kept = []
-        for coverage, _, first, end, name in sorted(found):
+        for _, coverage, first, end, name in sorted(found):
             if all(end <= a or first >= b for a, b in taken):
                 taken.append((first, end))
                 kept.append((name, -coverage, spans[first][0], spans[end - 1][1]))
         return sorted(kept, key=lambda n: n[2])
 
+    def _whole_texts(self, words: list[str]) -> list[tuple[int, float, int, int, str]]:
+        found, tried, done = [], set(), Counter()
+        for i, phrase in enumerate(_phrases(words)):
+            for k, j in self._phrases.get(phrase, ()):
+                name, template = self._templates[k]
+                slack = len(template) // 5 + 4
+                # Phrases about as far into the text as into the template belong to one place.
+                if i < done[k] or (k, (i - j) // slack) in tried:
+                    continue
+                tried.add((k, (i - j) // slack))
+                start, end = max(done[k], i - j - slack), min(len(words), i - j + len(template) + slack)
+                if end - start < self._least * len(template):
+                    continue
+                pairs = align(words[start:end], template)
+                # Words that match by chance before and after the text are no part of it.
+                runs = [n for n in range(len(pairs) - 2) if all(pairs[n + 2][side] - pairs[n][side] == 2 for side in (0, 1))]
+                pairs = pairs[runs[0]:runs[-1] + 3] if runs else []
+                coverage = len(pairs) / len(template)
+                if coverage >= self._least and self._told(k, pairs):
+                    first, last = start + pairs[0][0], start + pairs[-1][0]
+                    found.append((-len(pairs), -coverage, first, last + 1, name))
+                    done[k] = last + 1
+        return found
+
     def _told(self, k: int, pairs: list[tuple[int, int]]) -> bool:
         """Whether the words that tell the licence are all aligned, with only aligned words between them."""
         places = [n for n, (_, j) in enumerate(pairs) if j in self._telling[k]]
@@ -145,14 +195,16 @@ class NoticeFinder:
             (not places or pairs[places[-1]][0] - pairs[places[0]][0] == places[-1] - places[0])
 
 
-def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Notices in every whole text of ``docs`` (doc_id, text).
+def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Notices and licence texts in every whole text of ``docs`` (doc_id, text); by default all known ones.
 
     Returns one row per notice: doc_id, license, coverage (share of the notice's words
     found in order), first_char and end_char. Letter case and punctuation at word ends do
     not count, nor do brackets around the words of a notice that must not differ. Null and empty texts have none; a repeated notice gives a row each time;
     rows with the same doc_id are scanned separately; other columns are ignored.
     """
+    notices = known_templates() if notices is None else notices
+
     def scanned(batches):
         finder = NoticeFinder(notices, min_coverage)
         for batch in batches:

@@ -184,6 +184,19 @@ def test_the_deciding_words_of_a_notice_must_match(text, found):
     assert [name for name, *_ in finder(f"Some text. {text} More text.")] == found
 
 
+def test_licence_texts_are_told_apart():
+    known = license_scan.known_templates()
+    finder = license_scan.NoticeFinder(known, license_scan.MIN_COVERAGE)
+    texts = {name: t for name, templates in known.items() for t in templates if len(t.split()) >= license_scan.WHOLE_TEXT}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "CC0-1.0", "Unlicense"} <= texts.keys()
+    for name, text in texts.items():
+        found = finder(f"Some words before it. {text} And the text goes on after it.")
+        assert [n for n, *_ in found] == [name] and found[0][1] > 0.95, (name, found)
+    affero = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    assert "GPL-3.0" not in [n for n, *_ in finder(affero)]
+    assert [n for n, *_ in finder("Copyright A. All rights reserved.")] == ["All-rights-reserved"]
+
+
 def test_constant_page_parts_are_template(spark):
     page = "<div class=x>Same on all</div><div class=y><h2>T{0}</h2>One &amp; <i>t</i>wo {0}<ul><li><a href=q>link {0}</a></ul></div>"
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(12)] + [(50, None, None), (51, "", "<p>a < b<p>c")]
