@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.llm import (attention_quality, bpe, exact_dedup, jaccard_join, license_scan, quality_rules, segment_packing,
-                          slack_packing, token_counts, wrapper_extraction)
+from tabforge.llm import (attention_quality, bpe, exact_dedup, jaccard_join, language_id, license_scan, quality_rules,
+                          segment_packing, slack_packing, token_counts, wrapper_extraction)
 
 COPIES_SQL = r"""
 WITH plain AS (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256 FROM documents)
@@ -78,3 +78,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learnt from the labelled ones."""
     docs = _table(spark, folder, "documents")
     return attention_quality.score(docs, attention_quality.train(docs, _table(spark, folder, "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of them; the others measure how good it is."""
+    docs, held_out = _table(spark, folder, "documents"), attention_quality.held_out()
+    return language_id.identify(spark, docs, language_id.learn(docs.where(~held_out))) \
+        .select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
