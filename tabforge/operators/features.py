@@ -42,12 +42,17 @@ def target_encode(df: DataFrame, columns: Sequence[str], label: str, fit_on: Dat
     fit_on = fit_on if fit_on is not None else df
     out = df
     for c in columns:
-        means, _ = sized_broadcast(target_means(fit_on, c, label).withColumnRenamed(c, "__cat"), max_levels)
-        out = (out.join(means, out[c].eqNullSafe(means["__cat"]) & out[c].isNotNull(), "left")
-                  .withColumn(c, F.col("__mean")).drop("__cat", "__mean"))
+        out = replace_by_means(out, c, target_means(fit_on, c, label).withColumnRenamed(c, "__cat"), max_levels)
     return out
 
 
+def replace_by_means(df: DataFrame, column: str, means: DataFrame, max_levels: int = 1_000_000) -> DataFrame:
+    """Replace each category of ``column`` by its ``__mean`` in ``means`` (__cat, __mean); one that is not there gives null."""
+    means, _ = sized_broadcast(means, max_levels)
+    return (df.join(means, df[column].eqNullSafe(means["__cat"]) & df[column].isNotNull(), "left")
+              .withColumn(column, F.col("__mean")).drop("__cat", "__mean"))
+
+
 def one_hot_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_ONE_HOT_LEVELS) -> dict:
     """Sorted distinct non-null levels of each column; None for a column of more than ``max_levels``."""
     entries = [F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in columns]
