@@ -106,12 +106,6 @@ def cap(df: DataFrame, fences: Mapping[str, tuple]) -> DataFrame:
     return df.withColumns(new)
 
 
-def cap_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5, fit_on: DataFrame | None = None,
-                 approximate: bool = False) -> DataFrame:
-    """Cap each column at its own IQR fences learned from ``fit_on``."""
-    return cap(df, fit_fences(fit_on if fit_on is not None else df, columns, k, approximate))
-
-
 def outlier_rows(df: DataFrame, id_col: str, fences: Mapping[str, tuple]) -> DataFrame:
     """``id, column_name, value, lower, upper`` for each value strictly outside
     its column's fences (one output row per row and column)."""

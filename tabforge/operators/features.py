@@ -83,8 +83,3 @@ def one_hot(df: DataFrame, columns: Sequence[str], levels: dict | None = None, d
             new[f"{c}_{v}"] = F.coalesce((text == F.lit(v)).cast("int"), F.lit(0))
     out = df.withColumns(new)
     return out if keep_source else out.drop(*columns)
-
-
-def linear_feature(df: DataFrame, name: str, source: str, scale: float, offset: float = 0.0) -> DataFrame:
-    """``name = offset + scale * source``; null stays null."""
-    return df.withColumn(name, F.lit(offset) + F.lit(scale) * F.col(source))

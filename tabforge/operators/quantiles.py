@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import nan_to_null
+from tabforge.session import run_dir
 
 DEFAULT_RELATIVE_ERROR = 1e-4
 MAX_RANKED = 1_000_000  # values of one bracket that a single task ranks
@@ -146,3 +147,28 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
         vals = row[f"p{i}"]
         out[c] = {q: (None if vals is None else vals[j]) for j, q in enumerate(probs)}
     return out
+
+
+def grouped_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Number of values and exact median of ``value`` per group: ``keys``, ``n``, ``median``.
+
+    Keys and values must not be null; with an even number of values the median is the mean
+    of the middle two. Equal values collapse into counts, and the values of a group are cut
+    into narrow ranges. Only the range that holds the middle is ranked, so a group with a
+    third of all rows takes no task for itself.
+    """
+    spark, keys = df.sparkSession, list(keys)
+    # About a hundred ranges for each factor of e; the order of ranges is that of their values.
+    span = F.floor(F.signum("value") * F.log1p(F.abs("value")) * 100)
+    counted = run_dir(spark, "grouped-medians")
+    df.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n")).withColumn("span", span).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    group = Window.partitionBy(*keys)
+    spans = counts.groupBy(*keys, "span").agg(F.sum("n").alias("inside")) \
+        .withColumn("before", F.sum("inside").over(group.orderBy("span")) - F.col("inside")).withColumn("total", F.sum("inside").over(group))
+    low, high = F.expr("(total + 1) div 2"), F.expr("(total + 2) div 2")
+    middle = spans.where((F.col("before") < high) & (F.col("before") + F.col("inside") >= low))
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "span").orderBy("value"))
+    return counts.join(middle, [*keys, "span"]).withColumn("reached", reached).groupBy(*keys).agg(
+        F.first("total").alias("n"),
+        ((F.min(F.when(F.col("reached") >= low, F.col("value"))) + F.min(F.when(F.col("reached") >= high, F.col("value")))) / 2).alias("median"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -78,3 +78,23 @@ def top_k(df: DataFrame, by: str, k: int, tie_breakers: Sequence[str] = ()) -> D
     """The ``k`` rows with the largest ``by``, ties broken by ascending
     ``tie_breakers`` so the result is deterministic."""
     return df.orderBy(F.col(by).desc(), *tie_breakers).limit(k)
+
+
+def value_periods(df: DataFrame, keys: Sequence[str], value: str, at: str) -> DataFrame:
+    """Periods in which ``value`` stayed the same: ``keys``, ``value``, ``valid_from``, ``valid_to``.
+
+    Neighbouring rows of a key with equal values form one period, from the time ``at`` of
+    its first row to the start of the next period; the last one is open (null). A key has
+    one row for each time. Rows that change nothing within a day go first, so a key with
+    very many rows is left with few before they are put in one order.
+    """
+    keys = list(keys)
+
+    def changes(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        before = F.lag(value).over(Window.partitionBy(*group).orderBy(at))
+        first = F.row_number().over(Window.partitionBy(*group).orderBy(at)) == 1
+        return rows.withColumn("__new", first | ~F.col(value).eqNullSafe(before)).where("__new").drop("__new")
+
+    day = df.select(*keys, value, at).withColumn("__day", F.to_date(at))
+    starts = changes(changes(day, [*keys, "__day"]).drop("__day"), keys)
+    return starts.select(*keys, value, F.col(at).alias("valid_from"), F.lead(at).over(Window.partitionBy(*keys).orderBy(at)).alias("valid_to"))

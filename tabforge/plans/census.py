@@ -27,9 +27,12 @@ def typed_rows(spark: SparkSession, base: str) -> DataFrame:
     return census_typed(read_table(spark, base, "census_records"))
 
 
-def typed_rows_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed census rows from headerless CSV files with the declared schema."""
-    return census_typed(read_csv(spark, path, schema=CENSUS_RAW_SCHEMA, header=False))
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed census rows from all headerless CSV files in ``folder``, with the declared schema.
+
+    A field that is empty after trimming is null."""
+    typed = census_typed(read_csv(spark, folder, schema=CENSUS_RAW_SCHEMA, header=False, glob="*.csv"))
+    return typed.select(*[(F.nullif(F.col(c), F.lit("")) if t == "string" else F.col(c)).alias(c) for c, t in CENSUS_FIELDS])
 
 
 def census_typed_read(spark: SparkSession, base: str) -> DataFrame:

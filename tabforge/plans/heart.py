@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import band, clip
 from tabforge.operators.profile import column_means, column_modes
-from tabforge.operators.relational import join_small
+from tabforge.operators.relational import join_small, value_periods
 from tabforge.operators.split import random_split, stratified_folds, stratified_split
 from tabforge.sources.files import read_table
 from tabforge.sources.html_tables import label_rate_rows
@@ -80,6 +80,23 @@ def heart_fill_values(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, statistic string, fill_value double")
 
 
+def clean_audit(df: DataFrame) -> DataFrame:
+    """Per export and cleaned column: ``total`` rows that are kept, missing values that cleaning
+    ``filled``, and present ones that it ``clipped``. A column without any value can't be filled."""
+    columns = [c for c in CLEAN_COLUMNS if c not in (*KEYS, "smoke")]
+    known = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+    clipped = {"trestbps": F.col("trestbps") < 100, "oldpeak": ~F.col("oldpeak").between(0, 4), **{c: F.col(c) > 1 for c in FLAGS}}
+    counts = df.where(F.col("line_no") <= LAST_GOOD_LINE).groupBy("site").agg(F.count(F.lit(1)).alias("total"), *[
+        F.struct(F.lit(c).alias("column_name"), (F.count_if(F.col(c).isNull()) if known[c] else F.lit(0)).cast("long").alias("filled"),
+                 F.count_if(clipped.get(c, F.lit(False))).alias("clipped")).alias(f"__{c}") for c in columns])
+    return counts.select("site", "total", F.explode(F.array(*[f"__{c}" for c in columns])).alias("c")) \
+        .select("site", "c.column_name", "total", "c.filled", "c.clipped")
+
+
+def heart_clean_audit(spark: SparkSession, base: str) -> DataFrame:
+    return clean_audit(typed_records(spark, base))
+
+
 def with_features(cleaned: DataFrame) -> DataFrame:
     """Predicted maximum heart rate and blood pressure above normal."""
     return cleaned.withColumns({
@@ -118,6 +135,21 @@ def rate_page_extract(spark: SparkSession, base: str) -> DataFrame:
     return label_rate_rows(read_table(spark, base, "rate_pages"))
 
 
+def rate_history(pages: DataFrame) -> DataFrame:
+    """How the published rate of each page address and age band changed: url, band, rate, valid_from, valid_to.
+
+    Of pages fetched from one address at the same time the one with the largest id counts.
+    Pages without a band neither end nor start a period of it."""
+    fetched = pages.groupBy("url", "fetched_at").agg(F.max("page_id").alias("page_id"))
+    # Only small columns are grouped; the pages themselves are read where they lie.
+    rates = label_rate_rows(pages).join(fetched, "page_id")
+    return value_periods(rates, ["url", "band"], "rate", "fetched_at")
+
+
+def smoke_rate_history(spark: SparkSession, base: str) -> DataFrame:
+    return rate_history(read_table(spark, base, "rate_pages"))
+
+
 def survey_rates(pages: DataFrame, url: str = SURVEY_URL) -> DataFrame:
     """Band rates of the latest fetch of ``url`` (ties to the larger page id).
     The page is chosen from the small key columns first, so only its HTML is

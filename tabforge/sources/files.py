@@ -80,19 +80,28 @@ def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode(mode).text(path)
 
 
-def save_table(df: DataFrame, name: str, location: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as catalog table ``name`` stored at ``location`` and return
-    the table as read back. 'overwrite' replaces an earlier table."""
+def save_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Replace catalog table ``name`` by ``df``, stored in the new folder ``location``,
+    and return the table as read back.
+
+    The rows are written first, and only then does the table point to them: a write that
+    fails leaves the earlier table as it was, and those who read it can go on.
+    """
     spark = df.sparkSession
-    if mode == "overwrite":
+    df.write.parquet(location)
+    written = spark.read.parquet(location)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == written.dtypes:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    df.write.mode(mode).format("parquet").option("path", location).saveAsTable(name)
+        spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 
 def create_table_like(df: DataFrame, name: str, location: str) -> None:
     """Create (or replace) an empty table with ``df``'s column names and types."""
-    save_table(df.limit(0), name, location, mode="overwrite")
+    save_table(df.limit(0), name, location)
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:

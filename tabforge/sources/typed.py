@@ -42,10 +42,5 @@ def complete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.dropna("any", subset=columns)
 
 
-def integer_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType,
-                                                                         T.ShortType, T.ByteType))]
-
-
 def absolute(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.abs(F.col(c)) for c in columns})

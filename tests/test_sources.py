@@ -1,8 +1,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tabforge.plans import cars, census
+from tabforge.sources.car_feed import read_feed_folder
 from tabforge.sources.files import (append_table, create_table_like, read_csv, read_jdbc, read_json_lines,
                                     read_parquet_folder, read_table, read_text, read_xml, save_table, write_csv,
                                     write_jdbc, write_lines, write_parquet)
@@ -68,3 +71,49 @@ def test_read_table_prunes_columns(spark, sf0001):
     assert df.columns == ["SK_ID_CURR", "TARGET"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<SK_ID_CURR:bigint,TARGET:int>" in plan
+
+
+def test_a_failed_write_leaves_the_old_table(spark):
+    df, work = _rows(spark), tempfile.mkdtemp(prefix="tables-")
+    save_table(df, "kept_table", f"{work}/1")
+    broken = df.withColumn("price", F.raise_error(F.lit("made-up failure")).cast("double"))
+    with pytest.raises(Exception, match="made-up failure"):
+        save_table(broken, "kept_table", f"{work}/2")
+    assert spark.table("kept_table").count() == 3
+    assert save_table(df.limit(2), "kept_table", f"{work}/3").count() == 2
+    assert spark.table("kept_table").count() == 2
+
+
+def test_feed_folder_reads_nested_files_in_parts(spark):
+    work = tempfile.mkdtemp(prefix="landing-")
+    files = {"incoming/2023/01/a b+1%.csv": ["price,car_model,fuel,year_of_manufacture", "1,A,x,2001", "2,B,x"], "b.JSON": ['{"car_model":"C"}', "", "{"],
+             "deep/er/c.xml": ["<?xml version='1.0'?>", "<cars>", "<car><price>1</price></car>", "</cars>"], "only/header.csv": ["a,b"],
+             "big.csv": ["car_model,price,fuel,year_of_manufacture", *(f"M{i},{i},x,2001" for i in range(3000))]}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(f"{work}/in/{name}"), exist_ok=True)
+        with open(f"{work}/in/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        lines = read_feed_folder(spark, f"{work}/in", f"{work}/staged").collect()
+        found = cars.load_folder(spark, f"file:{work}/in", f"{work}/out").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, want in files.items():
+        own = sorted((r["line_no"], r["record"]) for r in lines if r["feed_file"] == name)
+        assert [record for _, record in own] == want and own[0][0] == 1 and len({n for n, _ in own}) == len(want)
+    assert sorted(map(tuple, found)) == [("b.JSON", "json", 1, 2), ("big.csv", "csv", 3000, 0), ("deep/er/c.xml", "xml", 1, 0),
+                                         ("incoming/2023/01/a b+1%.csv", "csv", 1, 1), ("only/header.csv", "csv", 0, 0)]
+    assert spark.table("car_listings").count() == 3003
+
+
+def test_headerless_census_files(spark):
+    work = tempfile.mkdtemp(prefix="census-")
+    with open(f"{work}/a.csv", "w") as f:
+        f.write(' 39, Private, 77516.9,"A, ""b""",?,,  , x,,Male, 1,NaN, 40.5, US, <=50K\n')
+    with open(f"{work}/b.csv", "w") as f:
+        f.write("," * 14 + "\n")
+    with open(f"{work}/c.txt", "w") as f:
+        f.write("not read\n")
+    got = sorted(map(tuple, census.scan_csv(spark, work).collect()), key=str)
+    assert got == [(39, "Private", 77516, 'A, "b"', None, None, None, "x", None, "Male", 1, None, 40, "US", "<=50K"), (None,) * 15]
