@@ -4,8 +4,9 @@
 longer than a chunk are cut into overlapping chunks that are pre-tokenised in parallel
 on all executors. Two neighbouring chunks are joined at the first pre-token boundary
 that both of them see in their overlap: the split pattern never looks back, so from a
-common boundary on both see the same pre-tokens. Each overlap reaches up to the next
-step from a non-space to a space, which is a boundary wherever a chunk began.
+common boundary on both see the same pre-tokens. Only steps from a non-space to a space
+count as boundaries: they are some wherever a chunk began, and what ends there is split
+as in the whole text, while white space would be split otherwise at the end of a text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_WORDS = 200_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-_WORD_END = re.compile(r"\S(?=\s)")
+_WORD_END = re.compile(r"\S(?=[ \t\n\r])")
 
 
 @lru_cache(maxsize=4)
@@ -107,10 +108,8 @@ def _cut(text: str, size: int):
 
 def encode_chunk(text: str, overlap: int, own: int, encode) -> tuple[bytes, list[int], list[int]]:
     """Ids of a chunk, with the pre-token boundaries in both overlaps and the ids before each."""
-    import regex
-
-    starts = [m.start() for m in regex.finditer(SPLIT_PATTERN, text)]
-    marks = [p for p in starts if p < overlap or p >= own or p == 0] + ([len(text)] if own == len(text) else [])
+    ends = [m.end() for m in _WORD_END.finditer(text)]
+    marks = [0, *(p for p in ends if p < overlap or p > own)] + ([len(text)] if own == len(text) else [])
     ids, before = array.array("I"), [0]
     for left, right in zip(marks, marks[1:]):
         ids.extend(encode(text[left:right]))
@@ -126,7 +125,7 @@ def stitch(chunks: list[tuple[int, bytes, list[int], list[int]]]) -> bytes:
             parts.append(ids[4 * begin:])
             break
         after = dict(zip(chunks[k + 1][2], chunks[k + 1][3]))
-        meet = next(i for i, p in enumerate(marks) if p >= own and p - own in after)
+        meet = next(i for i, p in enumerate(marks) if p > own and p - own in after)
         parts.append(ids[4 * begin: 4 * before[meet]])
         begin = after[marks[meet] - own]
     return b"".join(parts)

@@ -50,6 +50,19 @@ def test_encoding_in_chunks_equals_encoding_whole(docs):
         assert got[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_white_space_at_chunk_edges(spark, name):
+    # Made-up texts with every kind of white space, alone and in pairs, around the places where chunks of 16 end.
+    ranks, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(7)
+    spaces = [" ", "\n", "\t", "\r", "\x0b", "\x0c", "\x1c", "\x1f", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "\u200b"]
+    texts = ["ab" * k + a + b + "c d'll 12" * 9 for k in range(5, 9) for a in spaces for b in ["", *spaces]]
+    texts += ["".join(rng.choices([*spaces, " ", "\n", "x", "é", "7", "!"], k=120)) for _ in range(300)] + ["x" * 50, " " * 50]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["ids_sha256"] for r in bpe.encode_texts(rows, ranks, chunk_chars=16).collect()}
+    encode = bpe.encoding(ranks).encode_ordinary
+    assert not [t for i, t in enumerate(texts) if got[i] != hashlib.sha256(array.array("I", encode(t)).tobytes()).hexdigest()]
+
+
 def test_token_counts_equal_the_library(docs):
     import sentencepiece
 
@@ -146,14 +159,25 @@ def test_exact_copies(docs, partitions):
         sorted((d, min(ids), len(ids)) for d, ids in groups.items())
 
 
+def test_digests_are_dealt_evenly(spark):
+    from pyspark.sql import functions as F
+
+    runs = spark.range(20_000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), F.col("id").alias("keep_id"),
+                                      F.lit(1).cast("long").alias("group_size"))
+    merged = exact_dedup.merge_runs(runs, 64, fan_in=4)
+    sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 64 and max(sizes) < 1.5 * 20_000 / 64
+
+
 def test_exact_copies_equal_sql(spark, sf0001):
     ok, why = rows_match(queries.exact_copies(spark, sf0001), sf0001, queries.COPIES_SQL)
     assert ok, why
 
 
-def test_near_copies_equal_all_pairs(spark, docs):
+def plain_groups(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of each text, from all pairs."""
     sets = []
-    for text in _texts():
+    for text in texts:
         words = WORD.findall((text or "").lower())
         sets.append({tuple(words[k: k + 4]) for k in range(max(1, len(words) - 3))} if words else set())
     group = list(range(len(sets)))
@@ -162,8 +186,30 @@ def test_near_copies_equal_all_pairs(spark, docs):
         if both and 100 * both >= 85 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_near_copies_equal_all_pairs(spark, docs):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_copies(spark, docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == plain_groups(_texts())
+
+
+@pytest.mark.parametrize("bucket_tokens", [1 << 22, 500])
+def test_chains_of_near_copies(spark, monkeypatch, bucket_tokens):
+    # Each text differs from the one before by a word, so the ends of a chain are unlike; all share a passage.
+    monkeypatch.setattr(jaccard_join, "BUCKET_TOKENS", bucket_tokens)
+    rng, texts = random.Random(6), []
+    for chain in range(12):
+        words = [f"c{chain}w{k}" for k in range(rng.randint(60, 300))]
+        words[20:60] = [f"shared{k}" for k in range(40)]
+        for step in range(25):
+            for _ in range(1 + len(words) // 130):
+                words[rng.randrange(len(words))] = f"new{chain}.{step}.{rng.random()}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_copies(spark, rows).collect()}
+    assert got == plain_groups(texts)
 
 
 def test_license_notices(spark):
@@ -197,6 +243,18 @@ def test_licence_texts_are_told_apart():
     assert [n for n, *_ in finder("Copyright A. All rights reserved.")] == ["All-rights-reserved"]
 
 
+def test_apache_texts_with_and_without_the_appendix():
+    known = license_scan.known_templates()
+    finder = license_scan.NoticeFinder(known, license_scan.MIN_COVERAGE)
+    text = max(known["Apache-2.0"], key=len)
+    filled = text.replace("[yyyy]", "2024").replace("[name of copyright owner]", "A. Author")
+    for form in (text, filled, text[:text.index("APPENDIX")]):
+        found = finder(f"Before it. {form} After it.")
+        assert found[0][0] == "Apache-2.0" and found[0][3] - found[0][2] > 8000
+    assert [n for n, *_ in finder("// SPDX-License-Identifier: Apache-2.0\nx")] == ["Apache-2.0"]
+    assert [n for n, *_ in finder("# SPDX-License-Identifier: GPL-2.0-or-later")] == ["GPL-2.0"]
+
+
 def test_constant_page_parts_are_template(spark):
     page = "<div class=x>Same on all</div><div class=y><h2>T{0}</h2>One &amp; <i>t</i>wo {0}<ul><li><a href=q>link {0}</a></ul></div>"
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(12)] + [(50, None, None), (51, "", "<p>a < b<p>c")]
@@ -219,6 +277,16 @@ def test_copies_of_a_page_keep_their_text():
     assert page_texts([copied] * 12 + others)[::12] == ["Title\nOnly here\nRare", "T0\nText 0"]
 
 
+def test_deep_pages_forms_and_titles():
+    deep = "<div>" * 3000 + "Text {}"
+    assert page_texts([deep.format(k) for k in range(3)]) == ["Text 0", "Text 1", "Text 2"]
+    form = "<body><form action=x><div>Site</div><p>Long text {}<button>Go</button></form>"
+    assert page_texts([form.format(k) for k in range(3)])[1] == "Long text 1"
+    assert page_texts(["<p>Text of the page<form>Your name</form>"]) == ["Text of the page"]
+    titled = "<header><h1>Site</h1></header><div><h1>Title {0}</h1><p>By X</div><article>Text {0}</article>"
+    assert page_texts([titled.format(k) for k in range(3)])[2] == "Title 2\nText 2"
+
+
 def test_fixed_headings_of_articles_stay():
     assert page_texts([f"<article><h2>Abstract</h2><p>Text {i}</article>" for i in range(12)])[3] == "Abstract\nText 3"
 
