@@ -57,15 +57,16 @@ def merge_runs(runs: DataFrame, partitions: int, fan_in: int = FAN_IN) -> DataFr
         rounds += 1
     # The first digit takes what the full ones leave, so that about ``partitions`` are used.
     sizes = [-(-partitions // fan_in ** (rounds - 1)), *[fan_in] * (rounds - 1)]
-    total, rest = int(np.prod(sizes)), F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long")
-    weight = total
+    total = weight = int(np.prod(sizes))
+    taken = 1
     for size in sizes:
         weight //= size
         own = F.expr(f"(part div {weight}) % {size}")
-        target = F.col("part") % total + (rest % size - own) * weight
+        digit = F.expr(f"(cast(conv(substring(hex(digest), 1, 15), 16, 10) AS long) div {taken}) % {size}")
+        target = F.col("part") % total + (digit - own) * weight
         merged = (merged.withColumn("target", target.cast("int")).repartitionById(total, "target").drop("target")
                   .sortWithinPartitions("digest").mapInArrow(_merge, _RUN))
-        rest = F.floor(rest / size)
+        taken *= size
     return merged.select("digest", "keep_id", "group_size")
 
 
