@@ -54,9 +54,13 @@ def _norm(word: str) -> str:
 
 
 def known_templates() -> dict[str, list[str]]:
-    """The notices above and the licence texts of the folder ``licenses``, by licence identifier."""
+    """The notices above, identifier lines and the licence texts of the folder ``licenses``, by licence identifier."""
     texts = {path.stem: [path.read_text("utf-8")] for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
-    return {name: NOTICES.get(name, []) + texts.get(name, []) for name in NOTICES | texts}
+    known = {name: NOTICES.get(name, []) + texts.get(name, []) for name in NOTICES | texts}
+    for name in known.keys() - {"All-rights-reserved"}:
+        forms = [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
+        known[name] = known[name] + [f"[SPDX-License-Identifier:] [{form}]" for form in forms]
+    return known
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -115,6 +119,8 @@ class NoticeFinder:
             if len(words) >= WHOLE_TEXT:
                 for j, phrase in enumerate(_phrases(words)):
                     self._phrases.setdefault(phrase, []).append((k, j))
+                # Brackets in a licence's text stand for what its users fill in.
+                self._telling[k] = set()
                 if words[0] == "gnu":  # these share most of their text, so the title up to the version tells them apart
                     self._telling[k] = set(range(next(j for j, w in enumerate(words) if w[0].isdigit()) + 1))
         uses = Counter(w for _, words in self._templates for w in set(words))
