@@ -26,6 +26,7 @@ MIN_PAGES = 10  # that a part must be on to be template; two are enough on hosts
 LEAST_OWN = 0.1  # own text of a small host's pages for each character they share; with less they are versions of one page
 LARGE_HOSTS = 1000  # a host with at least one page in so many is large, so there are no more large hosts than that
 HOSTS_HELD = 5000
+DEEPEST = 100  # levels of a wrapper; what is nested deeper hangs there side by side, named by its whole path
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|noscript|template|svg|iframe|title)\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
@@ -37,7 +38,7 @@ _INVISIBLE = re.compile(r"(?:^|[;\s])visibility\s*:\s*hidden")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr br img".split())
-_NO_ARTICLE = set("head nav footer aside form button select option dialog menu object canvas audio video map".split())
+_NO_ARTICLE = set("head nav footer aside button select option dialog menu object canvas audio video map".split())
 _NO_ARTICLE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo consent "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
@@ -46,6 +47,7 @@ _NO_ARTICLE_NAMES = set(
     "main-nav main-navigation nav-bar nav-menu newsletter-signup page-footer related-articles related-posts search-form "
     "share-buttons site-footer site-nav site-navigation social-links social-share widget-area".split())
 _ARTICLE = {"article", "main"}
+_FORM = 2  # inside a form, but in nothing else that never holds an article
 _PAGE_HEAD = {"header", "masthead", "site-header"}  # boilerplate at the top of a page, but the title inside an article
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
@@ -110,16 +112,19 @@ def read_page(html: str) -> list[tuple[tuple[str, ...], str, bool, bool]]:
             names.setdefault(name.lower(), "".join(values).lower())
         words = {w for name in ("class", "id", "role") for w in names.get(name, "").split()}
         if tag in _ARTICLE or names.get("role") in _ARTICLE:
-            never, article, around = False, True, around + never
+            never, article, around = False, True, around + (never == 1)
         elif tag not in ("html", "body"):
-            never = never or tag in _NO_ARTICLE or "hidden" in names or names.get("aria-hidden") == "true" \
+            barred = tag in _NO_ARTICLE or "hidden" in names or names.get("aria-hidden") == "true" \
                 or bool(words & _NO_ARTICLE_NAMES or _INVISIBLE.search(names.get("style", ""))) \
                 or not article and (tag in _PAGE_HEAD or bool(words & _PAGE_HEAD))
+            never = True if barred or never == 1 else never or (tag == "form" and _FORM)
         label = ".".join([tag, *sorted(w for w in re.split(r"[^a-z]+", names.get("class", "")) if w)])
         stack.append((tag, label, never, article, around))
     text_until(len(html))
     flush()
-    return _settle_articles(blocks)
+    # Some pages are one large form.
+    whole = sum(len(b[1]) for b in blocks if b[2] == _FORM) > sum(len(b[1]) for b in blocks if not b[2])
+    return _settle_articles([(path, text, never and not (whole and never == _FORM), *rest) for path, text, never, *rest in blocks])
 
 
 def _settle_articles(blocks: list[tuple]) -> list[tuple[tuple[str, ...], str, bool, bool]]:
@@ -138,9 +143,9 @@ def _settle_articles(blocks: list[tuple]) -> list[tuple[tuple[str, ...], str, bo
 
 
 def content(blocks: list[tuple]) -> list[tuple]:
-    """The blocks that may be the page's content: those of its article elements, if it has any."""
+    """The blocks that may be the page's content: those of its article elements, if it has any, and its title."""
     blocks = [b for b in blocks if not b[2]]
-    return [b for b in blocks if b[3]] or blocks
+    return [b for b in blocks if b[3] or b[0] and b[0][-1].split(".")[0] == "h1"] if any(b[3] for b in blocks) else blocks
 
 
 # A wrapper node is [label, distinct pages with own text, its smallest and largest text hash, length, children].
@@ -155,7 +160,7 @@ def page_tree(blocks: list[tuple]) -> list:
         if never or article:
             continue
         node = root
-        for label in path:
+        for label in (path if len(path) <= DEEPEST else (*path[:DEEPEST - 1], "/".join(path[DEEPEST - 1:]))):
             child = next((c for c in node[5] if c[0] == label), None)
             if child is None:
                 node[5].append(child := [label, [], 0, 0, 0, []])
