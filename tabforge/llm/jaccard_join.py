@@ -6,18 +6,21 @@ tokens are indexed alone. A prefix that runs into frequent tokens is extended by
 then two similar sets share two of those, so pairs of frequent tokens are indexed instead.
 
 Only the groups are asked for, so documents of one group need not be compared with each
-other. The documents under a key are first compared with a few neighbours, and then, as far
-as they are still in different groups, with all others. A parity sketch of each set gives
-a lower bound on how much two sets differ; pairs within the bound are verified on the sets.
+other. The documents under a key are first compared with one of them, and then, as far as
+they are still in different groups, with all others. A parity sketch of each set gives a
+lower bound on how much two sets differ; what is within the bound is verified on the sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.texts import LOWER, Words, blocks, mix, text_bytes
@@ -32,11 +35,10 @@ MOST_FREQUENT = 1_000_000
 COUNTED_TOGETHER = 1 << 21
 # Sets up to this size index pairs of frequent tokens, larger ones each frequent token alone.
 PAIRED_SIZE = 120
-# How many of the documents after it in a bucket each document is compared with; at last with all.
-REACHES = (2, 32, None)
-BUCKET_ROWS = 16_384
-# Up to so many nodes are broadcast to pick their sets.
-BROADCAST_NODES = 1_000_000
+# A bucket with more tokens is cut into blocks.
+BUCKET_TOKENS = 1 << 22
+# Up to so many rows are broadcast to pick their sets.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -135,9 +137,10 @@ def parity_sketch(tokens: np.ndarray) -> bytes:
 
 
 def index_documents(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n, node (a hash of its set), and once per node and task its packed set, sketch and keys."""
+    """Per document: doc_id, n, node (a hash of its set), and once per node and task (part) its packed set, sketch and keys."""
     def indexed(batches):
         seen: set[int] = set()
+        part = TaskContext.get().partitionId()
         for batch in blocks(batches):
             rows = []
             for tokens in shingle_sets(batch, size):
@@ -152,10 +155,10 @@ def index_documents(docs: DataFrame, frequent, size: int, percent: int) -> DataF
                     keys = signatures(tokens, frequent.value, percent).view(np.int64)
                     rows.append((len(tokens), node, _pack(tokens), parity_sketch(tokens), keys))
             types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows), types)],
-                                             names=["doc_id", "n", "node", "tokens", "sketch", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([part] * len(batch)), *map(pa.array, zip(*rows), types)],
+                                             names=["doc_id", "part", "n", "node", "tokens", "sketch", "keys"])
 
-    return docs.mapInArrow(indexed, "doc_id long, n long, node long, tokens binary, sketch binary, keys array<long>")
+    return docs.mapInArrow(indexed, "doc_id long, part long, n long, node long, tokens binary, sketch binary, keys array<long>")
 
 
 def _shared(percent: int):
@@ -180,60 +183,46 @@ def _shared(percent: int):
     return shared
 
 
-class _Rows:
-    """Rows of whole buckets, sorted by bucket, that find the pairs that may be similar."""
-
-    def __init__(self, batches: list[pa.RecordBatch], percent: int):
-        table = pa.Table.from_batches(batches)
-        self.bucket, self.node, self.n, self.component = (
-            table.column(c).to_numpy() for c in ("bucket", "node", "n", "component"))
-        self._sketch, self._percent = table.column("sketch"), percent
-
-    def _fits(self, i, j) -> np.ndarray:
-        """Pairs of different components whose sizes allow them to be similar."""
-        a, b = self.n[i], self.n[j]
-        return (self.component[i] != self.component[j]) & (100 * np.minimum(a, b) >= self._percent * np.maximum(a, b))
-
-    def close(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of rows of one bucket with at most ``reach`` steps between them."""
-        found = []
-        for step in range(1, min(reach, len(self.node) - 1) + 1):
-            i = np.flatnonzero(self.bucket[step:] == self.bucket[:-step])
-            if not len(i):
-                break
-            found.append(i[self._fits(i, i + step)] + np.array([[0], [step]]))
-        i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return i, j
-
-    def all_apart(self) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of rows of one bucket that are in different components.
-
-        Most rows of a large bucket are in one component; only the others look for partners.
-        """
-        cuts = np.flatnonzero(np.concatenate([[True], self.bucket[1:] != self.bucket[:-1], [True]]))
-        sizes = np.diff(cuts)
-        small = int(min(64, sizes.max()))
-        i, j = self.close(small)
-        found = [np.stack([i, j])]
-        for first, last in zip(cuts[:-1][sizes > small + 1], cuts[1:][sizes > small + 1]):
-            rows = np.arange(first, last)
-            names, counts = np.unique(self.component[rows], return_counts=True)
-            for i in rows[self.component[rows] != names[np.argmax(counts)]]:
-                j = rows[self._fits(i, rows)]
-                found.append(np.stack([np.full(len(j), i), j]))
-        i, j = np.concatenate(found, axis=1)
-        return i, j
-
-    def may_be_similar(self, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
-        """The pairs whose sketches differ no more than those of similar sets can."""
-        pairs = np.stack([np.minimum(self.node[i], self.node[j]), np.maximum(self.node[i], self.node[j])])
-        _, first = np.unique(mix(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64), return_index=True)
-        pairs, i, j = pairs[:, first], i[first], j[first]
-        used = np.unique(np.concatenate([i, j]))
-        sketch = dict(zip(used.tolist(), self._sketch.take(pa.array(used)).to_pylist()))
-        most = (self.n[i] + self.n[j]) * (100 - self._percent) // (100 + self._percent)
-        keep = [_difference(sketch[a], sketch[b]) <= m for a, b, m in zip(i.tolist(), j.tolist(), most.tolist())]
-        return pa.RecordBatch.from_arrays([pa.array(p[np.array(keep, bool)]) for p in pairs], names=["a", "b"])
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket after the other, from rows sorted by bucket. Holds a batch and one bucket."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        bucket = batch.column("bucket").to_numpy()
+        cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(batch)]
+        for first, last in zip(cuts, cuts[1:]):
+            part = batch.slice(first, last - first)
+            if held and held[-1].column("bucket")[0].as_py() != bucket[first]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _fits(a, b, percent: int):
+    """Whether sets of these sizes can be similar."""
+    return 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+
+
+def _with_first(percent: int):
+    """Gathers the sets of a bucket around the first one in a common order of all sets, as far as sketches allow it.
+
+    Buckets with the same near copies agree on their first set, so they propose the same groups.
+    """
+    def found(batches):
+        for rows in _buckets(batches):
+            node, n = (rows.column(c).to_numpy() for c in ("node", "n"))
+            first = int(np.argmin(mix(node.view(np.uint64))))
+            others = np.flatnonzero(_fits(n, n[first], percent) & (node != node[first]))
+            sketches, most = rows.column("sketch").to_pylist(), (n + n[first]) * (100 - percent) // (100 + percent)
+            near = [k for k in others.tolist() if _difference(sketches[first], sketches[k]) <= most[k]]
+            near = np.array([first, *near] if near else [], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), node[first])), *(pa.array(rows.column(c).to_numpy()[near]) for c in (
+                "node", "part", "n"))], names=["first", "node", "part", "n"])
+
+    return found
 
 
 def _difference(a: bytes, b: bytes) -> int:
@@ -245,41 +234,60 @@ def _difference(a: bytes, b: bytes) -> int:
     return (x ^ y).bit_count()
 
 
-def _candidates(percent: int, reach: int | None):
-    """Turns rows sorted by bucket into pairs that may be similar. Holds a batch and the bucket it ends in."""
-    def found(batches):
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            bucket = batch.column("bucket").to_numpy()
-            if held and bucket[-1] == held[-1].column("bucket")[-1].as_py():
-                held.append(batch)
-                continue
-            cut = int(np.searchsorted(bucket, bucket[-1]))
-            yield pairs([*held, batch.slice(0, cut)])
-            held = [batch.slice(cut)]
-        if held:
-            yield pairs(held)
-
-    def pairs(batches):
-        rows = _Rows(batches, percent)
-        if not len(rows.node):
-            return pa.RecordBatch.from_pydict({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        return rows.may_be_similar(*(rows.close(reach) if reach else rows.all_apart()))
-
-    return found
-
+def _with_partner(percent: int):
+    """Of each bucket, the sets whose sketches allow them to be similar to one of another component."""
+    def kept(batches):
+        for rows in _buckets(batches):
+            rows = rows.sort_by("n")
+            n, component = rows.column("n").to_numpy(), rows.column("component").to_numpy()
+            sketches = rows.column("sketch").to_pylist()
+            # Sets sorted by size come in blocks of equally long sketches, each twice as long as the one before.
+            width = np.array([len(s) // 8 for s in sketches])
+            ends = np.searchsorted(100 * n, 10_000 * n // percent, "right")
+            keep = np.zeros(len(n), bool)
+            for size in np.unique(width):
+                low, high = np.searchsorted(width, [size, size + 1])
+                top = np.searchsorted(width, 2 * size, "right")
+                own = np.frombuffer(b"".join(sketches[low:high]), np.uint64).reshape(-1, size)
+                longer = np.frombuffer(b"".join(sketches[high:top]), np.uint64).reshape(-1, 2, size)
+                known = np.vstack([own, longer[:, 0] ^ longer[:, 1]])
+                for i in range(low, high):
+                    others = np.arange(i + 1, min(ends[i], top))
+                    others = others[component[others] != component[i]]
+                    differ = np.bitwise_count(known[others - low] ^ known[i - low]).sum(axis=1)
+                    near = others[differ <= (n[others] + n[i]) * (100 - percent) // (100 + percent)]
+                    keep[near] = True
+                    keep[i] |= len(near) > 0
+            yield from rows.select(["bucket", "node", "part", "component"]).filter(pa.array(keep)).combine_chunks().to_batches()
+
+    return kept
+
+
+def _links(percent: int):
+    """Links between the components of a bucket, from the whole sets: as few as join all that are similar."""
+    def linked(batches):
+        for rows in _buckets(batches):
+            rows = rows.take(pc.sort_indices(pc.binary_length(rows.column("tokens"))))
+            node, component = rows.column("node").to_numpy(), np.unique(rows.column("component").to_numpy(), return_inverse=True)[1]
+            sets = [_unpack(t) for t in rows.column("tokens").to_pylist()]
+            n = np.array([len(s) for s in sets])
+            begin = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+            tokens, found = np.unique(np.concatenate(sets), return_inverse=True)[1], []
+            distinct = int(tokens.max()) + 1
+            ends = np.searchsorted(100 * n, 10_000 * n // percent, "right")
+            for i, end in enumerate(ends.tolist()):
+                if i + 1 == end or (component[i + 1: end] == component[i]).all():
+                    continue
+                own = np.zeros(distinct, np.int64)
+                own[tokens[begin[i]: begin[i + 1]]] = 1
+                both = np.add.reduceat(own[tokens[begin[i + 1]: begin[end]]], begin[i + 1: end] - begin[i + 1])
+                for j in (np.flatnonzero(100 * both >= percent * (n[i + 1: end] + n[i] - both)) + i + 1).tolist():
+                    if component[j] != component[i]:
+                        found.append((node[i], node[j]))
+                        component[component == component[j]] = component[i]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-def _similar(percent: int):
-    """Keeps the pairs whose whole sets are similar."""
-    def verified(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a_tokens"), batch.column("b_tokens")):
-                a, b = _unpack(a.as_py()), _unpack(b.as_py())
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return verified
+    return linked
 
 
 def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
@@ -302,6 +310,19 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
             return moved.select("node", "component")
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Rows for a join, broadcast if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _unlike(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """One ``key`` for all that have the same nodes in ``rows`` (key, node), with the aggregate ``blocks``."""
+    alike = [F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", F.lit(1)))]
+    return rows.groupBy(key).agg(blocks.alias("blocks"), *(c.alias(f"alike_{i}") for i, c in enumerate(alike))) \
+        .groupBy("alike_0", "alike_1", "alike_2").agg(F.min(F.struct(key, "blocks")).alias("kept")) \
+        .select("kept.*")
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by links between similar texts.
 
@@ -320,16 +341,16 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
     index.where("keys is not null").select(F.explode("keys").alias("key"), "node", "n") \
         .repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_shared(percent), "key long, n long, node long") \
         .write.parquet(f"{folder}/shared")
-    sketches = index.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
-    # Near copies share many keys; of keys with the same nodes one is enough.
+    sketches = index.where("sketch is not null").groupBy("node").agg(F.min(F.struct("part", "sketch")).alias("own")).select("node", "own.*")
+    # Near copies share many keys.
     shared = spark.read.parquet(f"{folder}/shared")
-    alike = [F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", F.lit(1)))]
-    keys = shared.groupBy("key").agg(*(c.alias(f"alike_{i}") for i, c in enumerate(alike))) \
-        .groupBy("alike_0", "alike_1", "alike_2").agg(F.min("key").alias("key"))
-    shared.join(keys, "key", "left_semi").join(sketches, "node").write.parquet(f"{folder}/sketched")
-    shared = spark.read.parquet(f"{folder}/sketched")
+    keys = _unlike(shared, "key", F.ceil(F.sum("n") / BUCKET_TOKENS))
+    keys.write.parquet(f"{folder}/keys")
+    shared.join(_small(spark.read.parquet(f"{folder}/keys")), "key").join(sketches, "node") \
+        .select("key", "node", "part", "n", "sketch", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")) \
+        .write.parquet(f"{folder}/sketched")
 
-    groups = _link(spark, shared, index.where("tokens is not null").select("node", "tokens"), percent, folder)
+    groups = _group(spark, spark.read.parquet(f"{folder}/sketched"), index.where("tokens is not null").select("node", "part", "tokens"), percent, folder)
     named = index.select("doc_id", "n", "node").join(groups, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     first = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
@@ -337,33 +358,32 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
-def _link(spark: SparkSession, shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Components of the nodes in ``shared`` (key, node, n, sketch) under verified links."""
-    groups, links = None, None
-    for turn, reach in enumerate(REACHES):
-        members = shared.withColumn("component", F.col("node")) if groups is None else \
-            shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Keys whose nodes are all in one group have nothing left to find. A large bucket is cut
-        # into blocks, and every two of its blocks meet in a bucket of their own.
-        apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")).where("low <> high")
-        block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.expr("sequence(0, blocks - 1)"))
-        rows = members.join(apart.select("key", "blocks"), "key").withColumn("block", block).withColumn("other", other) \
-            .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
-                    "node", "n", "component", "sketch")
-        rows.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("node", F.lit(turn))) \
-            .mapInArrow(_candidates(percent, reach), "a long, b long").distinct().write.parquet(f"{folder}/pairs-{turn}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        nodes = F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
-        sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/sets-{turn}")
-        needed = spark.read.parquet(f"{folder}/sets-{turn}")
-        pairs.join(needed.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a") \
-            .join(needed.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b") \
-            .mapInArrow(_similar(percent), "a long, b long").write.parquet(f"{folder}/links-{turn}")
-        found = spark.read.parquet(f"{folder}/links-{turn}")
-        links = found if links is None else links.union(found)
-        if groups is None or not found.isEmpty():
-            groups = components(spark, links, f"{folder}/groups-{turn}")
-    return groups
+def _group(spark: SparkSession, shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Components of the nodes in ``shared`` (key, node, part, n, sketch, blocks, block) under verified links."""
+    def link(rows: DataFrame, turn: int) -> DataFrame:
+        """Links from the whole sets of ``rows`` (bucket, node, part, component)."""
+        sets.join(_small(rows), ["node", "part"]).select("bucket", "node", "component", "tokens").repartition("bucket").sortWithinPartitions("bucket") \
+            .mapInArrow(_links(percent), "a long, b long").write.parquet(f"{folder}/links-{turn}")
+        return spark.read.parquet(f"{folder}/links-{turn}")
+
+    # Most near copies are similar to the first one of their bucket.
+    shared.withColumn("bucket", F.xxhash64("key", "block")).select("bucket", "node", "part", "n", "sketch") \
+        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_with_first(percent), "first long, node long, part long, n long") \
+        .distinct().write.parquet(f"{folder}/gathered")
+    gathered = spark.read.parquet(f"{folder}/gathered")
+    sizes = gathered.groupBy("first").agg(F.ceil(F.sum("n") / BUCKET_TOKENS).alias("blocks"))
+    links = link(gathered.join(sizes, "first").select(F.xxhash64("first", F.pmod(F.xxhash64("node"), "blocks")).alias("bucket"),
+                                                      "node", "part", F.col("node").alias("component")), 0)
+    groups = components(spark, links, f"{folder}/groups-0")
+
+    # What is still apart under a key is compared with all others there. A large bucket is cut into
+    # blocks, and every two of its blocks meet in a bucket of their own.
+    members = shared.join(_small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    members.join(apart, "key", "left_semi").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
+        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "node", "part", "n", "component", "sketch") \
+        .repartition("bucket").sortWithinPartitions("bucket") \
+        .mapInArrow(_with_partner(percent), "bucket long, node long, part long, component long").write.parquet(f"{folder}/apart")
+    rest = spark.read.parquet(f"{folder}/apart")
+    more = link(rest.join(_unlike(rest, "bucket", F.max(F.lit(1))), "bucket", "left_semi"), 1)
+    return groups if more.isEmpty() else components(spark, links.union(more), f"{folder}/groups-1")
