@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions.columns import nan_to_null
 from tabforge.operators.quantiles import exact_quantiles
+from tabforge.session import run_dir
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -281,3 +282,42 @@ def separation_auc(df: DataFrame, score_columns: Sequence[str], label: str,
     return (present.join(out, "column_name", "left")
                    .select("column_name", F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
                            F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"), "auc"))
+
+
+def information_values(df: DataFrame, columns: Sequence[str], label: str, bins: int = 10) -> DataFrame:
+    """How well each column alone separates label 0 from label 1: column_name, groups, information_value.
+
+    A text column has a group for each value. A numeric one is cut at its exact quantiles, and
+    equal values stay together. Missing values form a group of their own, so a column that is
+    telling by its gaps scores for them. Each group's share of label 0 and of label 1 is
+    smoothed by half a row. Rows with another label are left out.
+    """
+    spark, columns = df.sparkSession, list(columns)
+    rows = df.where(F.col(label).isin(0, 1))
+    numeric = [c for c, t in rows.select(*columns).dtypes if t != "string"]
+    cuts = exact_quantiles(rows, numeric, [j / bins for j in range(1, bins)], nearest=True)
+
+    def group(c: str) -> Column:
+        if c not in cuts:
+            return F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(0).alias("bin"))
+        value = nan_to_null(F.col(c).cast("double"))
+        below = sum(((F.lit(cut) < value).cast("int") for cut in cuts[c].values() if cut is not None), F.lit(0))
+        return F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"),
+                        F.when(value.isNotNull(), below).alias("bin"))
+
+    counted = run_dir(spark, "information-values")
+    rows.select(F.col(label).alias("__y"), F.explode(F.array(*[group(c) for c in columns])).alias("g")) \
+        .groupBy("g.column_name", "g.value", "g.bin") \
+        .agg(F.count_if(F.col("__y") == 0).alias("zeros"), F.count_if(F.col("__y") == 1).alias("ones")).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    # One row for each column, so this side of the join is always small.
+    totals = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("groups"), F.sum("zeros").alias("all_zeros"), F.sum("ones").alias("all_ones"))
+
+    def share(part: str) -> Column:
+        return (F.col(part) + 0.5) / (F.col(f"all_{part}") + 0.5 * F.col("groups"))
+
+    parts = counts.join(F.broadcast(totals), "column_name").select(
+        "column_name", "groups", ((share("zeros") - share("ones")) * F.log(share("zeros") / share("ones"))).alias("part"))
+    found = parts.groupBy("column_name").agg(F.first("groups").alias("groups"), F.sum("part").alias("information_value"))
+    return spark.createDataFrame([(c,) for c in columns], "column_name string").join(F.broadcast(found), "column_name", "left") \
+        .na.fill({"groups": 0, "information_value": 0.0})

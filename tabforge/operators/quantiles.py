@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,16 +38,21 @@ def _value(c: str):
     return nan_to_null(F.col(c).cast("double"))
 
 
-def _positions(n: int, q: float):
+def _positions(n: int, q: float, nearest: bool):
+    if nearest:
+        rank = max(1, math.ceil(n * Fraction(q).limit_denominator(1_000_000)))
+        return rank, rank, rank
     pos = 1.0 + (n - 1) * q
     return pos, int(math.floor(pos)), int(math.ceil(pos))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     relative_error: float = DEFAULT_RELATIVE_ERROR,
-                    max_ranked: int = MAX_RANKED) -> dict[str, dict[float, float | None]]:
+                    max_ranked: int = MAX_RANKED, nearest: bool = False) -> dict[str, dict[float, float | None]]:
     """Exact linearly interpolated quantiles of each column, skipping nulls and NaN.
 
+    With ``nearest`` a quantile is a value of the column instead: the one at position
+    ``ceil(n q)`` in ascending order.
     Returns ``{column: {q: value}}``; a column without values gives None.
     """
     columns, probs = list(columns), list(probs)
@@ -64,7 +70,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     for i, c in enumerate(columns):
         n = first[f"n{i}"]
         for j, q in enumerate(probs if n else []):
-            pos, low, high = _positions(n, q)
+            pos, low, high = _positions(n, q, nearest)
             brackets.append({"col": c, "q": q, "pos": pos, "ranks": (low, high), "slack": slack, "lo": -math.inf,
                              "hi": math.inf, "below": 0, "inside": n, "narrow": False, "trial": first[f"b{i}"][2 * j:2 * j + 2]})
     _count_trials(df, brackets)

@@ -8,7 +8,9 @@ Each function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.features import pair_products
@@ -61,11 +63,36 @@ def census_capital_gain_by_marital(spark: SparkSession, base: str) -> DataFrame:
     return capital_gain_by_marital(complete_rows(typed_rows(spark, base)))
 
 
+def high_income():
+    return F.col("income").isin(">50K", ">50K.")
+
+
 def census_income_share_by_education(spark: SparkSession, base: str) -> DataFrame:
     """Share of incomes above 50K per education level over complete rows."""
-    high = F.col("income").isin(">50K", ">50K.").cast("double")
     return complete_rows(typed_rows(spark, base)).groupBy("education").agg(
-        F.count(F.lit(1)).alias("total"), F.avg(high).alias("income_share"))
+        F.count(F.lit(1)).alias("total"), F.avg(high_income().cast("double")).alias("income_share"))
+
+
+def like_for_like_income(complete: DataFrame, attributes: Sequence[str] = ("sex", "race", "marital_status"),
+                         peers: Sequence[str] = ("education", "occupation")) -> DataFrame:
+    """High incomes of each group of people against what their schooling and work let expect.
+
+    Per value of each attribute: its ``total`` rows, those ``above`` 50K, the number ``expected``
+    if all had the rate of their peers, and the ``ratio`` of the two. A ratio far from 1 is a
+    difference that education and occupation don't explain. Rows are counted once by attributes
+    and peers together; all else works on these few counts.
+    """
+    cells = complete.groupBy(*peers, *attributes).agg(F.count(F.lit(1)).alias("n"), F.count_if(high_income()).alias("high"))
+    same = Window.partitionBy(*peers)
+    rated = cells.withColumn("rate", F.sum("high").over(same) / F.sum("n").over(same))
+    value = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes]))
+    return rated.select(value.alias("v"), "n", "high", "rate").groupBy("v.attribute", "v.value").agg(
+        F.sum("n").alias("total"), F.sum("high").alias("above"), F.sum(F.col("n") * F.col("rate")).alias("expected")) \
+        .withColumn("ratio", F.try_divide("above", "expected"))
+
+
+def census_like_for_like_income(spark: SparkSession, base: str) -> DataFrame:
+    return like_for_like_income(complete_rows(typed_rows(spark, base)))
 
 
 def census_divorced_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -146,6 +173,11 @@ CAPITAL_GAIN_BY_MARITAL_SQL = (f"SELECT marital_status, avg(capital_gain) AS ave
 INCOME_SHARE_BY_EDUCATION_SQL = (
     f"SELECT education, CAST(count(*) AS BIGINT) AS total, avg(CAST(income IN ('>50K', '>50K.') AS DOUBLE)) AS income_share "
     f"FROM ({COMPLETE_ROWS_SQL}) GROUP BY education")
+LIKE_FOR_LIKE_INCOME_SQL = (
+    f"WITH rated AS (SELECT *, CAST(income IN ('>50K', '>50K.') AS INTEGER) AS high, "
+    f"avg(CAST(income IN ('>50K', '>50K.') AS DOUBLE)) OVER (PARTITION BY education, occupation) AS rate FROM ({COMPLETE_ROWS_SQL})) "
+    + " UNION ALL ".join(f"SELECT '{a}' AS attribute, {a} AS value, count(*) AS total, CAST(sum(high) AS BIGINT) AS above, sum(rate) AS expected, "
+                         f"sum(high) / nullif(sum(rate), 0) AS ratio FROM rated GROUP BY {a}" for a in ("sex", "race", "marital_status")))
 DIVORCED_ROWS_SQL = f"SELECT * FROM ({COMPLETE_ROWS_SQL}) WHERE marital_status = 'Divorced'"
 MARITAL_JOIN_SQL = (f"SELECT c.*, s.marital_status_statistics, s.male, s.female FROM ({TYPED_ROWS_SQL}) c "
                     f"FULL OUTER JOIN marital_status_stats s ON c.marital_status = s.marital_status_statistics")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.clean import cap, fill_values, fit_fences, fit_medians, fit_modes, outlier_rows
 from tabforge.operators.features import one_hot, target_encode
-from tabforge.operators.profile import (box_stats, category_profile, density_grid, missing_counts,
+from tabforge.operators.profile import (box_stats, category_profile, density_grid, information_values, missing_counts,
                                         missing_report, numeric_summary, separation_auc)
 from tabforge.operators.quantiles import approx_quantiles
 from tabforge.session import run_dir
@@ -174,6 +174,12 @@ def credit_score_auc(spark: SparkSession, base: str) -> DataFrame:
     return separation_auc(raw(spark, base), SCORES, LABEL, negative_higher=True)
 
 
+def credit_predictor_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Information value of every column of the raw export for the label, gaps included, to choose a model's predictors."""
+    applications = raw(spark, base)
+    return information_values(applications, [c for c in applications.columns if c not in (ID, LABEL)], LABEL)
+
+
 def credit_approx_quantiles(spark: SparkSession, base: str, relative_error: float = 1e-4) -> DataFrame:
     """Approximate quartiles (rank error within ``relative_error * n``) and
     exact counts, for columns too large for exact quantiles."""
@@ -318,3 +324,22 @@ SCORE_AUC_SQL = " UNION ALL ".join(
     f"FROM (SELECT s, p, n, coalesce(sum(p) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) "
     f"AS p_below FROM (SELECT {c} AS s, count(*) FILTER (WHERE TARGET = 1) AS p, count(*) FILTER (WHERE TARGET = 0) AS n "
     f"FROM credit_applications WHERE TARGET IN (0, 1) AND {c} IS NOT NULL GROUP BY {c}))" for c in SCORES)
+
+
+def _sql_groups(c: str) -> str:
+    """Label and group of every row for column ``c``: its value if it is text, else how many decile cuts lie below it."""
+    known = f"SELECT {c} AS v FROM labelled WHERE NOT ({_sql_missing(c)})"
+    if c in CATEGORICAL:
+        return f"SELECT '{c}' AS column_name, TARGET AS y, {c} AS g FROM labelled"
+    return (f"SELECT '{c}' AS column_name, TARGET AS y, CASE WHEN NOT ({_sql_missing(c)}) THEN CAST((SELECT count(*) FROM ("
+            f"SELECT v FROM (SELECT v, row_number() OVER (ORDER BY v) AS r, count(*) OVER () AS n FROM ({known})) s, range(1, 10) cut(j) "
+            f"WHERE r = (j * n + 9) // 10) cuts WHERE cuts.v < labelled.{c}) AS VARCHAR) END AS g FROM labelled")
+
+
+PREDICTOR_STRENGTH_SQL = (
+    "WITH labelled AS (SELECT * FROM credit_applications WHERE TARGET IN (0, 1)), "
+    "grouped AS (SELECT column_name, g, count(*) FILTER (WHERE y = 0) AS zeros, count(*) FILTER (WHERE y = 1) AS ones FROM ("
+    + " UNION ALL ".join(_sql_groups(c) for c in RAW_COLUMNS if c not in (ID, LABEL)) + ") GROUP BY column_name, g), "
+    "shares AS (SELECT column_name, (zeros + 0.5) / (sum(zeros) OVER w + 0.5 * count(*) OVER w) AS p, "
+    "(ones + 0.5) / (sum(ones) OVER w + 0.5 * count(*) OVER w) AS q FROM grouped WINDOW w AS (PARTITION BY column_name)) "
+    "SELECT column_name, count(*) AS groups, sum((p - q) * ln(p / q)) AS information_value FROM shares GROUP BY column_name")

@@ -11,6 +11,7 @@ CASES = [
     (census.census_pair_products, census.PAIR_PRODUCTS_SQL),
     (census.census_capital_gain_by_marital, census.CAPITAL_GAIN_BY_MARITAL_SQL),
     (census.census_income_share_by_education, census.INCOME_SHARE_BY_EDUCATION_SQL),
+    (census.census_like_for_like_income, census.LIKE_FOR_LIKE_INCOME_SQL),
     (census.census_divorced_rows, census.DIVORCED_ROWS_SQL),
     (census.census_marital_join, census.MARITAL_JOIN_SQL),
     (census.census_age_30_50_summary, census.AGE_30_50_SUMMARY_SQL),

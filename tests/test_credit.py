@@ -17,6 +17,7 @@ CASES = [
     (credit.credit_density_grid, credit.DENSITY_GRID_SQL),
     (credit.credit_target_encode, credit.TARGET_ENCODE_SQL),
     (credit.credit_score_auc, credit.SCORE_AUC_SQL),
+    (credit.credit_predictor_strength, credit.PREDICTOR_STRENGTH_SQL),
     (credit.credit_clean_load, credit.CLEAN_LOAD_SQL),
     (credit.credit_raw_load, credit.RAW_LOAD_SQL),
 ]

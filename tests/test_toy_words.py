@@ -1,4 +1,5 @@
 import glob
+import math
 import os
 
 import duckdb
@@ -21,6 +22,18 @@ def test_word_count_keeps_empty_tokens_and_case(spark):
     assert {r.word for r in words.word_counts(lines, 2).collect()} == {"", "a"}
 
 
+def test_file_keywords_match_reference_sql(spark, sf001):
+    ok, msg = rows_match(words.text_file_keywords(spark, sf001), sf001, words.FILE_KEYWORDS_SQL)
+    assert ok, msg
+
+
+def test_keywords_ignore_case_and_surrounding_punctuation(spark):
+    lines = [("a", '"Tree," tree  (well-known) --'), ("a", "the Été"), ("b", "THE the ²x."), ("c", "the"), ("d", "The tree"), ("d", "")]
+    got = words.keywords(spark.createDataFrame(lines, "file_name string, value string"), 2).collect()
+    one, two = round(math.log(4), 6), round(2 * math.log(2), 6)
+    assert sorted(map(tuple, got)) == [("a", 1, "tree", 2, two), ("a", 2, "well-known", 1, one), ("b", 1, "²x", 1, one), ("d", 1, "tree", 1, round(math.log(2), 6))]
+
+
 def test_mean_fill_matches_reference_sql(spark, sf001):
     ok, msg = rows_match(toy.toy_mean_fill_features(spark, sf001), sf001, toy.TOY_MEAN_FILL_SQL)
     assert ok, msg
