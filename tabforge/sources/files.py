@@ -7,6 +7,8 @@ read recursively with an optional file-name glob.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +101,27 @@ def save_table(df: DataFrame, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
+def replace_partitions(df: DataFrame, name: str, column: str, location: str) -> None:
+    """Replace those partitions of catalog table ``name`` that ``df`` has rows for; the others stay.
+
+    The rows are written to the new folder ``location`` first, and only then does the table
+    point to them, one value of ``column`` after the other. A write that fails leaves the table
+    as it was. A missing table is created. ``column`` must be text without nulls.
+    """
+    spark = df.sparkSession
+    df.hint("rebalance", column).write.partitionBy(column).parquet(location)
+    if not spark.catalog.tableExists(name):
+        fields = ", ".join(f"`{c}` {t}" for c, t in df.dtypes)
+        spark.sql(f"CREATE TABLE `{name}` ({fields}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{location}-table'")
+    folders = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(location) \
+        .select(F.regexp_extract("path", rf"^(.*/{column}=([^/]*))/[^/]*$", 1).alias("folder")).distinct().collect()
+    for (folder,) in folders:
+        value = unquote(folder.rsplit("=", 1)[1]).replace("'", "\\'")
+        spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS PARTITION (`{column}` = '{value}') LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE `{name}` PARTITION (`{column}` = '{value}') SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def create_table_like(df: DataFrame, name: str, location: str) -> None:
     """Create (or replace) an empty table with ``df``'s column names and types."""
     save_table(df.limit(0), name, location)
