@@ -107,29 +107,16 @@ class RiskModel:
         found = one_hot_levels(train, NOMINAL)
         levels = {c: found[c][1:] for c in NOMINAL}
         features = cls._features(levels)
-        # Rounding can leave a constant feature with a tiny deviation, so its extremes decide.
-        scales = list(train.agg(*[F.when(F.min(f) < F.max(f), F.stddev_samp(f)).alias(f"s{i}") for i, f in enumerate(features)]).first())
-        samples = newton.pack(train, cls._scaled(features, scales), F.col(LABEL) == 1)
-        weights = newton.logistic_regression(samples)
-        samples.unpersist()
-        return cls(levels, scales, weights.tolist())
+        return cls(levels, *newton.scaled_logistic_regression(train, features, F.col(LABEL) == 1))
 
     @staticmethod
     def _features(levels: dict[str, Sequence[str]]) -> list[Column]:
         return [F.col(c).cast("double") for c in NUMERIC] + [
             F.coalesce(F.col(c) == F.lit(v), F.lit(False)).cast("double") for c in NOMINAL for v in levels[c]]
 
-    @staticmethod
-    def _scaled(features: list[Column], scales: Sequence[float | None]) -> Column:
-        return F.array(*[f / F.lit(s) if s else F.lit(0.0) for f, s in zip(features, scales)])
-
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` of repayment difficulties to prepared rows without missing numbers."""
-        *weights, intercept = self.weights
-        margin = F.lit(intercept)
-        for feature, scale, weight in zip(self._features(self.levels), self.scales, weights):
-            if scale:
-                margin = margin + feature * F.lit(weight / scale)
+        margin = newton.margin(self._features(self.levels), self.scales, self.weights)
         return prepared.withColumn("margin", margin).withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
 
     def save(self, spark: SparkSession, folder: str) -> None:
