@@ -132,3 +132,29 @@ def test_one_hot_with_many_levels_is_sparse(spark):
     df = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", None), (4, None, "x")], "id int, wide string, slim string")
     got = one_hot(df, ["wide", "slim"], one_hot_levels(df, ["wide", "slim"], max_levels=2)).orderBy("id").collect()
     assert [tuple(r) for r in got] == [(1, {"a": 1}, 0), (2, {"b": 1}, 1), (3, {"c": 1}, 0), (4, {}, 0)]
+
+
+def test_boosted_trees_equal_mllib_for_every_fold(spark):
+    from pyspark.ml.classification import GBTClassifier
+
+    from tabforge.operators import boosting
+    from tabforge.operators.models import assemble, positive_probability
+
+    values = {"a": "id * 7 % 13", "b": "id * 11 % 17", "c": "id * id % 5"}
+    rows = spark.range(600).selectExpr("cast(id % 2 as int) as fold", *[f"cast({v} as double) as {k}" for k, v in values.items()],
+                                       "cast(xxhash64(id) % 10 + id * 7 % 13 > 5 as double) as label").cache()
+    edges = boosting.bin_edges(rows, [*values])
+    assert [len(e) + 1 for e in edges] == [r[0] for r in rows.selectExpr(*[f"count(distinct {c})" for c in values]).toPandas().T.values]
+    blocks = boosting.pack(rows, [*values], edges, F.col("label") == 1, F.col("fold"))
+    settings = [(2, 0.1), (4, 0.3)]
+    trees = boosting.boost(blocks, edges, [boosting.Problem(d, r, k) for d, r in settings for k in (0, 1)], 6)
+    found = boosting.held_out_margins(blocks, [trees[:2], trees[2:]], [3, 6]).toPandas()
+    assert len(found) == 600
+    for i, (depth, rate) in enumerate(settings):
+        for k in (0, 1):
+            data = assemble(rows, [*values])
+            for j, rounds in enumerate((3, 6)):
+                model = GBTClassifier(maxDepth=depth, maxIter=rounds, stepSize=rate).fit(data.where(F.col("fold") != k))
+                want = sorted(r["p1"] for r in positive_probability(model.transform(data.where(F.col("fold") == k))).collect())
+                got = sorted(1 / (1 + math.exp(-2 * m[2 * i + j])) for m in found[found["fold"] == k]["margins"])
+                assert max(abs(x - y) for x, y in zip(got, want, strict=True)) < 1e-4
