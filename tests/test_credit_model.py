@@ -33,12 +33,16 @@ def ordered(rows: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def applications(spark, sf0001):
-    return credit.raw(spark, sf0001).cache()
+    rows = credit.raw(spark, sf0001).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
 def table(spark, applications):
-    return credit_model.model_table(applications, run_dir(spark, "credit_preparation")).cache()
+    rows = credit_model.model_table(applications, run_dir(spark, "credit_preparation")).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_statistics_come_from_training_rows(applications, table):

@@ -142,7 +142,7 @@ def test_boosted_trees_equal_mllib_for_every_fold(spark):
 
     values = {"a": "id * 7 % 13", "b": "id * 11 % 17", "c": "id * id % 5"}
     rows = spark.range(600).selectExpr("cast(id % 2 as int) as fold", *[f"cast({v} as double) as {k}" for k, v in values.items()],
-                                       "cast(xxhash64(id) % 10 + id * 7 % 13 > 5 as double) as label").cache()
+                                       "cast(xxhash64(id) % 10 + id * 7 % 13 > 5 as double) as label")
     edges = boosting.bin_edges(rows, [*values])
     assert [len(e) + 1 for e in edges] == [r[0] for r in rows.selectExpr(*[f"count(distinct {c})" for c in values]).toPandas().T.values]
     blocks = boosting.pack(rows, [*values], edges, F.col("label") == 1, F.col("fold"))
