@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabforge.functions import map_columns_of_type, round_half_even
@@ -158,3 +159,18 @@ def test_boosted_trees_equal_mllib_for_every_fold(spark):
                 want = sorted(r["p1"] for r in positive_probability(model.transform(data.where(F.col("fold") == k))).collect())
                 got = sorted(1 / (1 + math.exp(-2 * m[2 * i + j])) for m in found[found["fold"] == k]["margins"])
                 assert max(abs(x - y) for x, y in zip(got, want, strict=True)) < 1e-4
+
+
+def test_kept_boosted_trees_score_rows_as_when_fitted(spark, tmp_path):
+    from tabforge.operators import boosting
+
+    rows = spark.range(400).selectExpr("id", "cast(id * 7 % 13 as double) as a", "cast(id * 11 % 17 as double) as b", "id * 7 % 13 + id % 3 > 6 as label")
+    edges = boosting.bin_edges(rows, ["a", "b"])
+    blocks = boosting.pack(rows, ["a", "b"], edges, F.col("label"), F.lit(0))
+    trees = boosting.boost(blocks, edges, [boosting.Problem(3, 0.1)], 5)
+    want = sorted(r["margins"][0] for r in boosting.held_out_margins(blocks, [trees], [5]).collect())
+    boosting.save(trees[0], edges, spark, str(tmp_path))
+    got = boosting.margins(rows, ["a", "b"], *boosting.load(spark, str(tmp_path)), ["id", "label"]).collect()
+    blocks.unpersist()
+    assert sorted(r["id"] for r in got) == list(range(400)) and sorted(r["margin"] for r in got) == pytest.approx(want)
+    assert sum((r["margin"] > 0) == r["label"] for r in got) > 380
