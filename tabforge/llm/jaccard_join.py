@@ -37,6 +37,8 @@ COUNTED_TOGETHER = 1 << 21
 PAIRED_SIZE = 120
 # A bucket with more tokens is cut into blocks.
 BUCKET_TOKENS = 1 << 22
+# Index keys leave a task in batches of about so many.
+KEYS_TOGETHER = 1 << 20
 # Up to so many rows are broadcast to pick their sets.
 BROADCAST_ROWS = 1_000_000
 
@@ -119,9 +121,10 @@ def _pack(tokens: np.ndarray) -> bytes:
     return (tokens >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
+    narrow = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :5] = narrow
     return wide.view("<u8").ravel()
 
 
@@ -136,8 +139,8 @@ def parity_sketch(tokens: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def index_documents(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n, node (a hash of its set), and once per node and task (part) its packed set, sketch and keys."""
+def index_documents(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: doc_id, n, node (a hash of its set), and once per node and task (part) its packed set and sketch."""
     def indexed(batches):
         seen: set[int] = set()
         part = TaskContext.get().partitionId()
@@ -145,20 +148,47 @@ def index_documents(docs: DataFrame, frequent, size: int, percent: int) -> DataF
             rows = []
             for tokens in shingle_sets(batch, size):
                 if not len(tokens):
-                    rows.append((0, None, None, None, None))
+                    rows.append((0, None, None, None))
                     continue
                 node = int(mix(np.bitwise_xor.reduce(mix(tokens))[None] + np.sum(tokens))[0].view(np.int64))
                 if node in seen:
-                    rows.append((len(tokens), node, None, None, None))
+                    rows.append((len(tokens), node, None, None))
                 else:
                     seen.add(node)
-                    keys = signatures(tokens, frequent.value, percent).view(np.int64)
-                    rows.append((len(tokens), node, _pack(tokens), parity_sketch(tokens), keys))
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+                    rows.append((len(tokens), node, _pack(tokens), parity_sketch(tokens)))
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([part] * len(batch)), *map(pa.array, zip(*rows), types)],
-                                             names=["doc_id", "part", "n", "node", "tokens", "sketch", "keys"])
+                                             names=["doc_id", "part", "n", "node", "tokens", "sketch"])
 
-    return docs.mapInArrow(indexed, "doc_id long, part long, n long, node long, tokens binary, sketch binary, keys array<long>")
+    return docs.mapInArrow(indexed, "doc_id long, part long, n long, node long, tokens binary, sketch binary")
+
+
+def index_keys(sets: DataFrame, frequent, percent: int) -> DataFrame:
+    """A row (key, node, n) for each index key of ``sets`` (node, tokens).
+
+    The keys follow from the packed sets, so they need not be stored with them. ``frequent`` are tokens as packed.
+    """
+    def keyed(batches):
+        held, total = [], 0
+
+        def rows():
+            keys, nodes, sizes = zip(*held)
+            counts = [len(k) for k in keys]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), counts)),
+                                               pa.array(np.repeat(np.array(sizes, np.int64), counts))], names=["key", "node", "n"])
+
+        for batch in batches:
+            for node, packed in zip(batch.column("node").to_pylist(), batch.column("tokens")):
+                tokens = _unpack(packed.as_buffer())
+                held.append((signatures(tokens, frequent.value, percent), node, len(tokens)))
+                total += len(held[-1][0])
+                if total >= KEYS_TOGETHER:
+                    yield rows()
+                    held, total = [], 0
+        if held:
+            yield rows()
+
+    return sets.select("node", "tokens").mapInArrow(keyed, "key long, node long, n long")
 
 
 def _shared(percent: int):
@@ -334,12 +364,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS,
     """
     folder = run_dir(spark, "near-copies")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    frequent = spark.sparkContext.broadcast(frequent_tokens(spark, docs, size))
-    index_documents(docs, frequent, size, percent).write.parquet(f"{folder}/index")
+    index_documents(docs, size).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
 
-    index.where("keys is not null").select(F.explode("keys").alias("key"), "node", "n") \
-        .repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_shared(percent), "key long, n long, node long") \
+    frequent = spark.sparkContext.broadcast(np.unique(frequent_tokens(spark, docs, size) >> np.uint64(24)))
+    index_keys(index.where("tokens is not null"), frequent, percent).repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(_shared(percent), "key long, n long, node long") \
         .write.parquet(f"{folder}/shared")
     sketches = index.where("sketch is not null").groupBy("node").agg(F.min(F.struct("part", "sketch")).alias("own")).select("node", "own.*")
     # Near copies share many keys.

@@ -212,6 +212,18 @@ def test_chains_of_near_copies(spark, monkeypatch, bucket_tokens):
     assert got == plain_groups(texts)
 
 
+def test_stored_index_holds_little_more_than_the_sets(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard_join, "run_dir", lambda *_: str(tmp_path))
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.random()) for _ in range(303)) for _ in range(400)]
+    texts.append(texts[7] + " end")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_copies(spark, rows).collect()}
+    assert got == {**{i: i for i in range(400)}, 400: 7}
+    # A shingle takes five bytes.
+    assert sum(f.stat().st_size for f in (tmp_path / "index").glob("*.parquet")) < 5.8 * 300 * len(texts)
+
+
 def test_license_notices(spark):
     text = "Ab cd. Released under the MIT License. Released under the MIT License.\nx Licensed under CC BY-NC 4.0."
     rows = spark.createDataFrame([(1, text), (2, None), (3, "no notice of a license here")], "doc_id long, text string")
